@@ -169,6 +169,25 @@ def file_ingest_report(corpus: DataFrame) -> DataFrame:
     )
 
 
+def link_slots(pages: DataFrame, *keep: str) -> DataFrame:
+    """Non-empty link occurrences ``(src, *keep, out_degree, position, dst)``.
+
+    The out-degree is computed in its own projection before the explode, so
+    it is evaluated once per page rather than once per link occurrence (which
+    would be quadratic in the length of a list page's link list).
+    """
+    with_degree = pages.select(
+        F.col("title").alias("src"), *keep, "links", out_degree_of("links").alias("out_degree")
+    )
+    return (
+        with_degree.select(
+            "src", *keep, "out_degree", F.posexplode("links").alias("pos", "dst")
+        )
+        .where(F.col("dst") != "")
+        .select("src", *keep, "out_degree", (F.col("pos") + 1).cast("int").alias("position"), "dst")
+    )
+
+
 def kept_edges(pages: DataFrame) -> DataFrame:
     """Link occurrences of the kept lists: (src, position, dst), non-empty only."""
     return pages.select(
@@ -219,6 +238,7 @@ __all__ = [
     "extract_titles",
     "file_ingest_report",
     "kept_edges",
+    "link_slots",
     "line_counts",
     "link_graph",
     "links_of_blocks",

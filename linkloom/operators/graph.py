@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from linkloom import DAMPING
 from linkloom.functions.markup import out_degree_of
-from linkloom.operators.corpus import kept_edges
+from linkloom.operators.corpus import kept_edges, link_slots
 from linkloom.session import checkpoint
 
 
@@ -143,36 +143,42 @@ def case_mismatched_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def _unit_vector(scores: DataFrame, col: str) -> DataFrame:
+    """Scores divided by their Euclidean norm (unchanged when it is 0).
+
+    The scores are checkpointed first, so the norm (a one-row aggregate that
+    reaches the driver as a single number) and the scaled vector both read
+    the stored round instead of recomputing its lineage.
+    """
+    scores = checkpoint(scores)
+    norm = scores.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).first()[0] or 0.0
+    scaled = F.col(col) / F.lit(norm) if norm > 0 else F.col(col)
+    return scores.select("title", scaled.alias(col))
+
+
 def hits_scores(pages: DataFrame, rounds: int = 20) -> DataFrame:
     """Hub and authority scores by power iteration on the title edges.
 
     Each round: authority = sum of hubs linking in, hub = sum of the new
     authorities linked to, each vector divided by its Euclidean norm unless
-    that norm is zero.  The norms are one-row aggregates joined back as
-    broadcasts of bounded size.
+    that norm is zero.  Both vectors are checkpointed every round, so each
+    round's plan reads only the previous round's stored vector.
     """
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     titles = checkpoint(titles_of(pages).repartition(n, "title"))
     edges = checkpoint(title_edges(pages).repartition(n, "src"))
     redges = checkpoint(edges.repartition(n, "dst"))
 
-    def normalise(scores: DataFrame, col: str) -> DataFrame:
-        norm = scores.agg(F.sqrt(F.sum(F.col(col) * F.col(col))).alias("norm"))
-        return scores.crossJoin(F.broadcast(norm)).select(
-            "title",
-            F.when(F.col("norm") > 0, F.col(col) / F.col("norm")).otherwise(F.col(col)).alias(col),
-        )
-
     hub = titles.withColumn("hub", F.lit(1.0))
     auth = None
-    for k in range(1, rounds + 1):
+    for _ in range(rounds):
         a_in = (
             edges.join(hub.withColumnRenamed("title", "src"), "src")
             .groupBy("dst")
             .agg(F.sum("hub").alias("authority"))
             .withColumnRenamed("dst", "title")
         )
-        auth = normalise(
+        auth = _unit_vector(
             titles.join(a_in, "title", "left").select(
                 "title", F.coalesce("authority", F.lit(0.0)).alias("authority")
             ),
@@ -184,15 +190,12 @@ def hits_scores(pages: DataFrame, rounds: int = 20) -> DataFrame:
             .agg(F.sum("authority").alias("hub"))
             .withColumnRenamed("src", "title")
         )
-        hub = normalise(
+        hub = _unit_vector(
             titles.join(h_out, "title", "left").select(
                 "title", F.coalesce("hub", F.lit(0.0)).alias("hub")
             ),
             "hub",
         )
-        if k % 5 == 0 and k < rounds:
-            auth = checkpoint(auth)
-            hub = checkpoint(hub)
     return hub.join(auth, "title").select("title", "hub", "authority")
 
 
@@ -256,12 +259,15 @@ def _with_sizes(labels: DataFrame) -> DataFrame:
 def strong_components(pages: DataFrame) -> DataFrame:
     """Strongly connected parts, labelled by their smallest title.
 
-    Forward-backward colouring: every vertex takes the smallest title that
-    reaches it (a forward minimum propagation); a vertex whose colour is
-    itself is a root, and the vertices of its colour that reach the root
-    backwards form its part.  Found parts are removed and the rest is
-    coloured again.  All steps are joins and grouped minimums over the
-    edge table; only per-round change counts reach the driver.
+    Each pass works on the titles not yet placed and the edges between them.
+    First, titles with no remaining incoming or no remaining outgoing edge
+    are parts of their own ("trimming"); a wiki graph has many such pages,
+    and removing them all at once is two grouped scans.  When none is left,
+    forward-backward colouring runs: every title takes the smallest title
+    that reaches it (minimum propagation along edges); a title whose colour
+    is itself is a root, and the titles of its colour that reach it
+    backwards form its part.  Every step is a join or a grouped minimum over
+    the edge table; only per-round counts reach the driver.
     """
     spark = pages.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -269,12 +275,33 @@ def strong_components(pages: DataFrame) -> DataFrame:
         title_edges(pages).where(F.col("src") != F.col("dst")).repartition(n, "src")
     )
     vertices = checkpoint(titles_of(pages).repartition(n, "title"))
-    done = None
+    parts: list[DataFrame] = []
+
+    def place(part: DataFrame) -> None:
+        nonlocal vertices
+        part = checkpoint(part)
+        parts.append(part)
+        vertices = checkpoint(
+            vertices.join(part.select("title"), "title", "left_anti").repartition(n, "title")
+        )
+
     while vertices.limit(1).count() > 0:
-        live = edges.join(vertices.withColumnRenamed("title", "src"), "src", "left_semi").join(
-            vertices.withColumnRenamed("title", "dst"), "dst", "left_semi"
+        live = checkpoint(
+            edges.join(vertices.withColumnRenamed("title", "src"), "src", "left_semi")
+            .join(vertices.withColumnRenamed("title", "dst"), "dst", "left_semi")
+            .repartition(n, "src")
         )
-        live = checkpoint(live.repartition(n, "src"))
+        has_out = live.select(F.col("src").alias("title")).distinct()
+        has_in = live.select(F.col("dst").alias("title")).distinct()
+        trivial = (
+            vertices.join(has_out, "title", "left_anti")
+            .union(vertices.join(has_in, "title", "left_anti"))
+            .distinct()
+        )
+        trivial = checkpoint(trivial.select("title", F.col("title").alias("label")))
+        if trivial.limit(1).count() > 0:
+            place(trivial)
+            continue
         color = checkpoint(vertices.select("title", F.col("title").alias("color")))
         while True:
             offers = live.join(color.withColumnRenamed("title", "src"), "src").select(
@@ -301,6 +328,7 @@ def strong_components(pages: DataFrame) -> DataFrame:
             .select("src", "dst", F.col("c_src").alias("color"))
             .repartition(n, "dst")
         )
+        size = reached.count()
         while True:
             back = same.join(reached.select(F.col("title").alias("dst"), "color"), ["dst", "color"])
             grown = checkpoint(
@@ -308,18 +336,20 @@ def strong_components(pages: DataFrame) -> DataFrame:
                 .distinct()
                 .repartition(n, "title")
             )
-            added = grown.count() - reached.count()
+            grown_size = grown.count()
             reached = grown
-            if added == 0:
+            if grown_size == size:
                 break
-        part = reached.select("title", F.col("color").alias("label"))
-        done = part if done is None else checkpoint(done.union(part))
-        vertices = checkpoint(vertices.join(part, "title", "left_anti").repartition(n, "title"))
-    if done is None:
+            size = grown_size
+        place(reached.select("title", F.col("color").alias("label")))
+    if not parts:
         return spark.createDataFrame(
             [], "title string, component string, component_size bigint"
         )
-    return _with_sizes(done)
+    done = parts[0]
+    for part in parts[1:]:
+        done = done.unionByName(part)
+    return _with_sizes(checkpoint(done))
 
 
 def seed_reach(pages: DataFrame, portals: DataFrame, max_hops: int = 3) -> DataFrame:
@@ -402,34 +432,31 @@ def textbook_rank(pages: DataFrame, rounds: int = 10, damping: float = DAMPING)
         .select("title", F.col("c").isNull().alias("dangling"))
         .repartition(n, "title")
     )
-    total = titles.agg(F.count(F.lit(1)).cast("double").alias("P"))
-    ranks = titles.crossJoin(F.broadcast(total)).select("title", (F.lit(1.0) / F.col("P")).alias("rank"))
-    for k in range(1, rounds + 1):
+    p = float(titles.count())
+    if p == 0:
+        return titles.select("title", F.lit(None).cast("double").alias("rank"))
+    ranks = titles.select("title", F.lit(1.0 / p).alias("rank"))
+    for _ in range(rounds):
+        ranks = checkpoint(ranks)
+        dangling = (
+            ranks.join(titles.where("dangling"), "title", "left_semi")
+            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)))
+            .first()[0]
+        )
         shares = (
             edges.join(ranks.withColumnRenamed("title", "src"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") / F.col("c") * F.col("occurrences")).alias("incoming"))
             .withColumnRenamed("dst", "title")
         )
-        dangling = (
-            ranks.join(titles.where("dangling"), "title", "left_semi")
-            .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("D"))
-            .crossJoin(total)
-        )
-        ranks = (
-            titles.join(shares, "title", "left")
-            .crossJoin(F.broadcast(dangling))
-            .select(
-                "title",
-                (
-                    F.lit(1.0 - damping) / F.col("P")
-                    + F.lit(damping)
-                    * (F.coalesce("incoming", F.lit(0.0)) + F.col("D") / F.col("P"))
-                ).alias("rank"),
-            )
+        ranks = titles.join(shares, "title", "left").select(
+            "title",
+            (
+                F.lit((1.0 - damping) / p)
+                + F.lit(damping)
+                * (F.coalesce("incoming", F.lit(0.0)) + F.lit(dangling / p))
+            ).alias("rank"),
         )
-        if k % 5 == 0 and k < rounds:
-            ranks = checkpoint(ranks)
     return ranks
 
 
@@ -446,12 +473,7 @@ def topic_rank(
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     titles = titles_of(pages)
     edges = checkpoint(
-        pages.select(
-            F.col("title").alias("src"),
-            out_degree_of("links").alias("out_degree"),
-            F.explode("links").alias("dst"),
-        )
-        .where(F.col("dst") != "")
+        link_slots(pages)
         .join(titles.withColumnRenamed("title", "dst"), "dst", "left_semi")
         .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.max("out_degree").alias("out_degree"))

@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import DAMPING, ROUNDS
-from linkloom.functions.markup import out_degree_of
-from linkloom.operators.corpus import link_graph, page_count, unique_pages
+from linkloom.operators.corpus import link_graph, link_slots, page_count
 from linkloom.session import checkpoint
 
 RoundHook = Callable[[int, DataFrame], DataFrame]
@@ -57,22 +56,11 @@ def init_ranks(graph: DataFrame, count: DataFrame) -> DataFrame:
 
 def rank_contributions(state: DataFrame) -> DataFrame:
     """Every share sent along a non-empty link: ``rank / out_degree``."""
-    return (
-        state.select(
-            F.col("title").alias("src"),
-            "rank",
-            out_degree_of("links").alias("out_degree"),
-            F.posexplode("links").alias("pos", "dst"),
-        )
-        .where(F.col("dst") != "")
-        .select(
-            "src",
-            (F.col("pos") + 1).cast("int").alias("position"),
-            "dst",
-            F.try_divide(F.col("rank"), F.col("out_degree").cast("double")).alias(
-                "contribution"
-            ),
-        )
+    return link_slots(state, "rank").select(
+        "src",
+        "position",
+        "dst",
+        F.try_divide(F.col("rank"), F.col("out_degree").cast("double")).alias("contribution"),
     )
 
 
@@ -126,11 +114,7 @@ def weighted_edges(pages: DataFrame) -> DataFrame:
     link and the source's ``out_degree``.  Repeated links are combined here so
     that each round joins one row per distinct pair.
     """
-    links = pages.select(
-        F.col("title").alias("src"),
-        out_degree_of("links").alias("out_degree"),
-        F.explode("links").alias("dst"),
-    ).where(F.col("dst") != "")
+    links = link_slots(pages)
     pairs = links.groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("occurrences"), F.max("out_degree").alias("out_degree")
     )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom import DAMPING, ROUNDS
-from linkloom.functions.markup import namespace_of, out_degree_of
-from linkloom.operators.corpus import kept_edges
+from linkloom.functions.markup import namespace_of
+from linkloom.operators.corpus import kept_edges, link_slots
 from linkloom.operators.ordering import with_positions
 from linkloom.operators.rank import pagerank, seed_link_graph
 from linkloom.session import checkpoint
@@ -110,12 +110,7 @@ def rank_mass_by_round(corpus: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     def lost_factor(state: DataFrame) -> DataFrame:
         # rank fraction each sender loses: missing-target links / out-degree
-        occ = state.select(
-            F.col("title").alias("src"),
-            "rank",
-            out_degree_of("links").alias("deg"),
-            F.explode("links").alias("dst"),
-        ).where(F.col("dst") != "")
+        occ = link_slots(state, "rank").withColumnRenamed("out_degree", "deg")
         return occ.join(titles, "dst", "left_anti")
 
     first_lost = lost_factor(seeded).agg(

@@ -48,7 +48,13 @@ def _stepper(damping: float, seed: int, step: int):
                     if k > 0 and target != "":
                         out_dst.append(target)
                         out_n.append(int(k))
-            yield pd.DataFrame({"dst": out_dst, "n": np.asarray(out_n, dtype="int64")})
+            if out_dst:
+                yield pd.DataFrame(
+                    {
+                        "dst": pd.Series(out_dst, dtype="object"),
+                        "n": np.asarray(out_n, dtype="int64"),
+                    }
+                )
 
     return move
 
