@@ -13,12 +13,14 @@ from linkloom.operators.ordering import with_positions
 from linkloom.operators.rank import pagerank, seed_link_graph
 from linkloom.session import checkpoint
 
-RANK_ORDER = [F.desc("rank"), F.asc("title")]
+def rank_order() -> list:
+    """Highest rank first, equal ranks by title."""
+    return [F.desc("rank"), F.asc("title")]
 
 
 def rank_percentiles(ranks: DataFrame) -> DataFrame:
     """Each title's place in the ranking and the top-percent it falls in."""
-    placed = with_positions(ranks.select("title", "rank"), RANK_ORDER)
+    placed = with_positions(ranks.select("title", "rank"), rank_order())
     total = ranks.agg(F.count(F.lit(1)).alias("n"))
     return placed.crossJoin(F.broadcast(total)).select(
         "title",
@@ -34,8 +36,8 @@ def top_ranked_pages(ranks: DataFrame, k: int = 100) -> DataFrame:
     The limit is a distributed top-k (each task keeps its best ``k``), so
     only ``k`` rows per task are merged.
     """
-    top = ranks.select("title", "rank").orderBy(*RANK_ORDER).limit(k)
-    w = Window.orderBy(*RANK_ORDER)
+    top = ranks.select("title", "rank").orderBy(*rank_order()).limit(k)
+    w = Window.orderBy(*rank_order())
     return top.select(F.row_number().over(w).cast("int").alias("position"), "title", "rank")
 
 

@@ -129,7 +129,7 @@ def rank_round(spark, tables_dir):
 def sort_ranking(spark, tables_dir):
     state = clean_state(_saved(spark, tables_dir)).select("title", "rank")
     jobs.write_rank_text_job(state, scratch_path(spark, "sort_ranking"))
-    return with_positions(state, reports.RANK_ORDER)
+    return with_positions(state, reports.rank_order())
 
 
 def resume_ranking(spark, tables_dir):
