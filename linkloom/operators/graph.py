@@ -360,7 +360,7 @@ def seed_reach(pages: DataFrame, portals: DataFrame, max_hops: int = 3) -> DataF
         portals.select("topic_id", "title")
         .distinct()
         .join(titles_of(pages), "title", "left_semi")
-        .withColumn("hops", F.lit(0))
+        .select("topic_id", "title", F.lit(0).alias("hops"))
     )
     reached = checkpoint(seeds)
     frontier = reached
@@ -371,9 +371,11 @@ def seed_reach(pages: DataFrame, portals: DataFrame, max_hops: int = 3) -> DataF
             .select("topic_id", F.col("dst").alias("title"))
             .distinct()
         )
-        new = step.join(reached, ["topic_id", "title"], "left_anti").withColumn("hops", F.lit(h))
+        new = step.join(reached, ["topic_id", "title"], "left_anti").select(
+            "topic_id", "title", F.lit(h).alias("hops")
+        )
         frontier = checkpoint(new)
-        reached = checkpoint(reached.union(frontier))
+        reached = checkpoint(reached.unionByName(frontier))
     return reached.select("topic_id", "title", F.col("hops").cast("int").alias("hops"))
 
 
