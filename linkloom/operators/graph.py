@@ -165,9 +165,9 @@ def hits_scores(pages: DataFrame, rounds: int = 20) -> DataFrame:
     round's plan reads only the previous round's stored vector.
     """
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    titles = checkpoint(titles_of(pages).repartition(n, "title"))
-    edges = checkpoint(title_edges(pages).repartition(n, "src"))
-    redges = checkpoint(edges.repartition(n, "dst"))
+    titles = checkpoint(titles_of(pages), "title", partitions=n)
+    edges = checkpoint(title_edges(pages), "src", partitions=n)
+    redges = checkpoint(edges, "dst", partitions=n)
 
     hub = titles.withColumn("hub", F.lit(1.0))
     auth = None
@@ -219,11 +219,12 @@ def weak_components(pages: DataFrame) -> DataFrame:
     undirected = checkpoint(
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .distinct()
-        .repartition(n, "a")
+        .distinct(),
+        "a",
+        partitions=n,
     )
     labels = checkpoint(
-        titles_of(pages).select("title", F.col("title").alias("label")).repartition(n, "title")
+        titles_of(pages).select("title", F.col("title").alias("label")), "title", partitions=n
     )
     while True:
         offers = (
@@ -241,7 +242,7 @@ def weak_components(pages: DataFrame) -> DataFrame:
                 ),
             )
         )
-        new = checkpoint(jumped.repartition(n, "title"))
+        new = checkpoint(jumped, "title", partitions=n)
         if _fixpoint_changes(labels, new, "title", "label") == 0:
             labels = new
             break
@@ -272,9 +273,9 @@ def strong_components(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = checkpoint(
-        title_edges(pages).where(F.col("src") != F.col("dst")).repartition(n, "src")
+        title_edges(pages).where(F.col("src") != F.col("dst")), "src", partitions=n
     )
-    vertices = checkpoint(titles_of(pages).repartition(n, "title"))
+    vertices = checkpoint(titles_of(pages), "title", partitions=n)
     parts: list[DataFrame] = []
 
     def place(part: DataFrame) -> None:
@@ -282,14 +283,15 @@ def strong_components(pages: DataFrame) -> DataFrame:
         part = checkpoint(part)
         parts.append(part)
         vertices = checkpoint(
-            vertices.join(part.select("title"), "title", "left_anti").repartition(n, "title")
+            vertices.join(part.select("title"), "title", "left_anti"), "title", partitions=n
         )
 
     while vertices.limit(1).count() > 0:
         live = checkpoint(
             edges.join(vertices.withColumnRenamed("title", "src"), "src", "left_semi")
-            .join(vertices.withColumnRenamed("title", "dst"), "dst", "left_semi")
-            .repartition(n, "src")
+            .join(vertices.withColumnRenamed("title", "dst"), "dst", "left_semi"),
+            "src",
+            partitions=n,
         )
         has_out = live.select(F.col("src").alias("title")).distinct()
         has_in = live.select(F.col("dst").alias("title")).distinct()
@@ -310,8 +312,9 @@ def strong_components(pages: DataFrame) -> DataFrame:
             new = checkpoint(
                 color.union(offers)
                 .groupBy("title")
-                .agg(F.min("color").alias("color"))
-                .repartition(n, "title")
+                .agg(F.min("color").alias("color")),
+                "title",
+                partitions=n,
             )
             changed = _fixpoint_changes(color, new, "title", "color")
             color = new
@@ -325,16 +328,18 @@ def strong_components(pages: DataFrame) -> DataFrame:
         ).join(color.select(F.col("title").alias("dst"), F.col("color").alias("c_dst")), "dst")
         same = checkpoint(
             colored.where(F.col("c_src") == F.col("c_dst"))
-            .select("src", "dst", F.col("c_src").alias("color"))
-            .repartition(n, "dst")
+            .select("src", "dst", F.col("c_src").alias("color")),
+            "dst",
+            partitions=n,
         )
         size = reached.count()
         while True:
             back = same.join(reached.select(F.col("title").alias("dst"), "color"), ["dst", "color"])
             grown = checkpoint(
                 reached.union(back.select(F.col("src").alias("title"), "color"))
-                .distinct()
-                .repartition(n, "title")
+                .distinct(),
+                "title",
+                partitions=n,
             )
             grown_size = grown.count()
             reached = grown
@@ -420,19 +425,20 @@ def textbook_rank(pages: DataFrame, rounds: int = 10, damping: float = DAMPING)
     is dangling and its rank is shared by all titles.
     """
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    occ = kept_edges(pages).join(pages.select(F.col("title").alias("dst")), "dst", "left_semi")
-    counting = occ.groupBy("src").agg(F.count(F.lit(1)).alias("c"))
-    edges = checkpoint(
-        occ.groupBy("src", "dst")
+    pairs = checkpoint(
+        kept_edges(pages)
+        .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("occurrences"))
-        .join(counting, "src")
-        .repartition(n, "src")
+        .join(pages.select(F.col("title").alias("dst")), "dst", "left_semi")
     )
+    counting = pairs.groupBy("src").agg(F.sum("occurrences").alias("c"))
+    edges = checkpoint(pairs.join(counting, "src"), "src", partitions=n)
     titles = checkpoint(
         titles_of(pages)
         .join(counting.withColumnRenamed("src", "title"), "title", "left")
-        .select("title", F.col("c").isNull().alias("dangling"))
-        .repartition(n, "title")
+        .select("title", F.col("c").isNull().alias("dangling")),
+        "title",
+        partitions=n,
     )
     p = float(titles.count())
     if p == 0:
@@ -476,10 +482,11 @@ def topic_rank(
     titles = titles_of(pages)
     edges = checkpoint(
         link_slots(pages)
-        .join(titles.withColumnRenamed("title", "dst"), "dst", "left_semi")
         .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.max("out_degree").alias("out_degree"))
-        .repartition(n, "src")
+        .join(titles.withColumnRenamed("title", "dst"), "dst", "left_semi"),
+        "src",
+        partitions=n,
     )
     seeds = portals.select("topic_id", "title", "weight").join(titles, "title", "left_semi")
     totals = seeds.groupBy("topic_id").agg(F.sum("weight").alias("total"))

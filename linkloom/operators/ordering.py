@@ -27,7 +27,8 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
             "*",
             F.spark_partition_id().alias("_part"),
             F.monotonically_increasing_id().alias("_id"),
-        )
+        ),
+        adaptive=False,
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

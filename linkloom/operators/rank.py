@@ -136,9 +136,9 @@ class RankGraph:
     def __init__(self, pages: DataFrame, partitions: int | None = None):
         n = partitions or _partitions(pages)
         self.partitions = n
-        self.pages = checkpoint(pages.repartition(n, "title"))
+        self.pages = checkpoint(pages, "title", partitions=n)
         self.titles = self.pages.select("title")
-        self.edges = checkpoint(weighted_edges(self.pages).repartition(n, "src"))
+        self.edges = checkpoint(weighted_edges(self.pages), "src", partitions=n)
         self.dampings: DataFrame | None = None
 
     def step(self, ranks: DataFrame, damping: float | None = None) -> DataFrame:

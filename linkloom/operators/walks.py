@@ -65,9 +65,9 @@ def random_walk_rank(
     """Monte Carlo rank estimate for every title: ``(title, rank)``."""
     n_parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     graph = checkpoint(
-        pages.select("title", "links", out_degree_of("links").alias("deg")).repartition(
-            n_parts, "title"
-        )
+        pages.select("title", "links", out_degree_of("links").alias("deg")),
+        "title",
+        partitions=n_parts,
     )
     titles = graph.select("title")
     walkers = graph.select("title", F.lit(walks).cast("long").alias("n"))
@@ -83,7 +83,7 @@ def random_walk_rank(
             .groupBy(F.col("dst").alias("title"))
             .agg(F.sum("n").alias("n"))
         )
-        walkers = checkpoint(moved.repartition(n_parts, "title"))
+        walkers = checkpoint(moved, "title", partitions=n_parts)
         if walkers.limit(1).count() == 0:
             break
         visits = visits.unionByName(walkers)

@@ -54,23 +54,36 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that keeps the frame's partitioning.
+def checkpoint(
+    df: DataFrame, *keys: str, partitions: int | None = None, adaptive: bool = True
+) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the shared folder.
 
-    Unlike a Parquet round trip, the checkpointed plan still reports its
-    hash partitioning, so later joins on the same key skip the shuffle.
-    The frame is cached while it is written so it is computed once, and
-    adaptive execution is paused for this one plan only, because an
-    adaptive plan does not report its final partitioning up front.
+    The frame is cached and computed under the session's own settings, so
+    adaptive execution still splits skewed joins and aggregations inside it,
+    and then written.  With ``keys``, the stored frame is hash-partitioned by
+    them into ``partitions`` parts (the shuffle partition count by default)
+    and reports that partitioning, so later joins on the same keys reuse it
+    without a shuffle.  Only that final repartition-and-store step runs with
+    adaptive execution paused, because an adaptive plan does not report its
+    final partitioning up front.  ``adaptive=False`` pauses it for the whole
+    computation, for frames whose partition layout must stay exactly as
+    planned (for example a range sort that is numbered afterwards).
     """
     spark = df.sparkSession
     shared_dir(spark)
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    setting = spark.conf.get("spark.sql.adaptive.enabled")
     cached = df.persist()
     try:
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        out = cached.checkpoint(eager=True)
+        if keys:
+            cached.count()
+            n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            target = cached.repartition(n, *keys)
+        else:
+            target = cached
+        if keys or not adaptive:
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
+        return target.checkpoint(eager=True)
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.adaptive.enabled", setting)
         cached.unpersist()
-    return out
