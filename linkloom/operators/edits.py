@@ -67,23 +67,40 @@ def current_versions(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_edits(corpus: DataFrame, valid: DataFrame) -> DataFrame:
-    """Page lines after applying each edited title's latest edit.
+def corpus_table(corpus: DataFrame) -> DataFrame:
+    """Page lines of a corpus in the stored form ``(title, line, line_id, edit_id)``.
 
-    Titles with valid edits lose all their page lines and, unless the latest
-    edit is a delete, gain the edit's line.  Returns
-    ``(title, line, line_id, edit_id)``; the id of the other source is NULL.
-    Applying the same edits again gives the same rows.
+    Rows sharing a ``line_id`` appear once; lines that are not pages are left
+    out; ``edit_id`` is NULL because no edit has touched them yet.
     """
-    graph = one_per_line(page_lines_with_text(corpus))
-    latest = latest_edits(valid)
-    kept = graph.join(latest.select("title"), "title", "left_anti").select(
+    return one_per_line(page_lines_with_text(corpus)).select(
         "title", "line", "line_id", F.lit(None).cast("bigint").alias("edit_id")
     )
+
+
+def merge_into_table(table: DataFrame, valid: DataFrame) -> DataFrame:
+    """A stored corpus table after applying each edited title's latest edit.
+
+    Titles with valid edits lose all their rows and, unless the latest edit
+    is a delete, gain one row with the edit's line and ``edit_id``.  Rows of
+    other titles stay as they are.  Applying the same edits to the result
+    gives the result again.
+    """
+    latest = latest_edits(valid)
+    kept = table.join(latest.select("title"), "title", "left_anti")
     added = latest.where(F.col("action") != "delete").select(
         "title", "line", F.lit(None).cast("bigint").alias("line_id"), "edit_id"
     )
-    return kept.unionByName(added)
+    return kept.select("title", "line", "line_id", "edit_id").unionByName(added)
+
+
+def merge_edits(corpus: DataFrame, valid: DataFrame) -> DataFrame:
+    """Page lines after applying each edited title's latest edit.
+
+    Returns ``(title, line, line_id, edit_id)``; the id of the other source is
+    NULL.
+    """
+    return merge_into_table(corpus_table(corpus), valid)
 
 
 def page_lines_with_text(corpus: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkloom import DAMPING, ROUNDS
 from linkloom.operators import rank as R
 from linkloom.operators.corpus import link_graph, page_count, rejected_lines, unique_pages
+from linkloom.operators.edits import corpus_table, merge_into_table, valid_edits
 from linkloom.session import checkpoint
 from linkloom.sources.corpus import read_corpus
 from linkloom.sources.state import (
@@ -149,6 +150,25 @@ def resume_ranking_job(
     return split_rank_line(spark.read.option("lineSep", "\n").text(output_dir))
 
 
+def store_corpus_table(corpus: DataFrame, table: str) -> DataFrame:
+    """Store the corpus page lines as a table ``(title, line, line_id, edit_id)``."""
+    corpus_table(corpus).write.mode("overwrite").parquet(table)
+    return corpus.sparkSession.read.parquet(table)
+
+
+def merge_edits_job(spark: SparkSession, table: str, edits: DataFrame) -> DataFrame:
+    """Merge the valid edits into the stored corpus table at ``table`` in place.
+
+    The merged rows are computed from the table's current contents and
+    checkpointed to the shared folder first, so the table can then be
+    replaced without reading from the files being overwritten.  Rerunning
+    with the same edits leaves the table as it is.
+    """
+    merged = checkpoint(merge_into_table(spark.read.parquet(table), valid_edits(edits)))
+    merged.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def write_rank_text_job(ranks: DataFrame, output_dir: str, single_file: bool = False) -> DataFrame:
     """Write sorted ``title<TAB>rank`` lines and return them with their place."""
     write_ranks(ranks, output_dir, single_file)
@@ -170,6 +190,8 @@ def state_round_trip(state: DataFrame, path: str) -> DataFrame:
 __all__ = [
     "final_rank_state_job",
     "link_graph",
+    "merge_edits_job",
+    "store_corpus_table",
     "page_count",
     "quarantine_rejected_lines",
     "rank_corpus_job",

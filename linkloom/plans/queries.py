@@ -384,7 +384,9 @@ def editor_sessions(spark, tables_dir):
 
 
 def merge_edits_into_corpus(spark, tables_dir):
-    return E.merge_edits(_wiki(spark, tables_dir), E.valid_edits(_edits(spark, tables_dir)))
+    table = scratch_path(spark, "corpus_table")
+    jobs.store_corpus_table(_wiki(spark, tables_dir), table)
+    return jobs.merge_edits_job(spark, table, _edits(spark, tables_dir))
 
 
 def rerank_after_edits(spark, tables_dir):
