@@ -122,7 +122,7 @@ def rejected_lines(corpus: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("line").isNull(), "null")
         .when(F.col("line") == "", "empty")
-        .when(F.col("line").rlike(r"^[ \t]+$"), "blank")
+        .when(F.col("line").rlike(r"^[ \t]+\z"), "blank")
         .when(F.size(titles) == 0, "no_title")
         .when(F.try_element_at(titles, F.lit(-1)) == "", "empty_title")
     )
