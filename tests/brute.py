@@ -136,3 +136,36 @@ def strong_labels(pages):
     return {
         t: min(u for u in reaches[t] if t in reaches[u]) for t in pages
     }
+
+
+def hops_from(pages, seeds, max_hops):
+    """Least number of edges from any seed to each title, up to ``max_hops``."""
+    out = {t: set() for t in pages}
+    for a, b in title_edges(pages):
+        out[a].add(b)
+    dist = {s: 0 for s in seeds if s in pages}
+    frontier = list(dist)
+    for h in range(1, max_hops + 1):
+        nxt = []
+        for x in frontier:
+            for y in out[x]:
+                if y not in dist:
+                    dist[y] = h
+                    nxt.append(y)
+        frontier = nxt
+    return dist
+
+
+def two_hop(pages):
+    """(out_1, out_2) per title: other titles within one and within two edges."""
+    out = {t: set() for t in pages}
+    for a, b in title_edges(pages):
+        out[a].add(b)
+    res = {}
+    for t in pages:
+        one = out[t] - {t}
+        two = set(out[t])
+        for x in out[t]:
+            two |= out[x]
+        res[t] = (len(one), len(two - {t}))
+    return res

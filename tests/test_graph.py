@@ -76,3 +76,21 @@ def test_wanted_and_orphan_pages(pages):
     orphans = {r["title"] for r in G.orphan_pages(pages).collect()}
     linked = {b for a, b in brute.title_edges(PAGES) if a != b}
     assert orphans == set(PAGES) - linked
+
+
+def test_seed_reach(spark, pages):
+    portals = spark.createDataFrame(
+        [(1, "t", "D", 1.0), (1, "t", "Nowhere", 1.0), (2, "u", "G", 2.0)],
+        "topic_id int, topic string, title string, weight double",
+    )
+    got = {(r["topic_id"], r["title"]): r["hops"] for r in G.seed_reach(pages, portals).collect()}
+    want = {}
+    for topic, seeds in ((1, ["D", "Nowhere"]), (2, ["G"])):
+        for t, h in brute.hops_from(PAGES, seeds, 3).items():
+            want[(topic, t)] = h
+    assert got == want
+
+
+def test_two_hop_reach(pages):
+    got = {r["title"]: (r["out_1"], r["out_2"]) for r in G.two_hop_reach(pages).collect()}
+    assert got == brute.two_hop(PAGES)

@@ -63,3 +63,28 @@ def test_state_round_trip_keeps_link_order(spark, tmp_path, odd_dir):
         return (r["title"], r["rank"], tuple(r["links"] or ()), r["rounds_done"])
 
     assert sorted(map(key, back.collect())) == sorted(map(key, state.collect()))
+
+
+def test_resume_and_history(spark, small_dir, tmp_path):
+    saved = clean_state(spark.read.parquet(f"{small_dir}/saved_state.parquet"))
+    rows = [(r["title"], r["rank"], list(r["links"])) for r in saved.collect()]
+    done = saved.agg({"rounds_done": "max"}).first()[0]
+    want = {t: r for t, r, _ in rows}
+    for _ in range(10 - done):
+        step = brute.step([(t, want[t], links) for t, _, links in rows])
+        want = step
+    got = jobs.resume_ranking_job(
+        spark,
+        f"{small_dir}/saved_state.parquet",
+        str(tmp_path / "work"),
+        str(tmp_path / "out"),
+    )
+    _close({r["title"]: r["rank"] for r in got.collect()}, want)
+
+
+def test_history_ends_at_final_ranks(spark, small_dir, tmp_path):
+    corpus = spark.read.parquet(f"{small_dir}/wiki_lines.parquet")
+    history = jobs.rank_history_job(corpus, str(tmp_path / "history"))
+    last = {r["title"]: r["rank"] for r in history.where("round = 10").collect()}
+    _close(last, brute.rank(_rows(f"{small_dir}/wiki_lines.parquet")))
+    assert history.select("round").distinct().count() == 10
