@@ -62,3 +62,29 @@ def test_edit_link_changes(spark):
     rows = {r["edit_id"]: (list(r["added"]), list(r["removed"])) for r in
             E.edit_link_changes(valid).collect()}
     assert rows == {4: (["C"], [])}
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
+    from linkloom.streaming import edits as S
+
+    feed = tmp_path / "feed"
+    rows = spark.createDataFrame(EDITS, SCHEMA)
+    first = rows.where("edit_id IN (1, 2, 3)")
+    # the second delivery repeats edit 1 and brings the rest
+    second = rows.where("edit_id IN (1, 4, 5, 6)")
+    table, quarantine, ckpt = (str(tmp_path / n) for n in ("table", "quarantine", "ckpt"))
+
+    def run():
+        for q in S.ingest_edit_feed(S.read_edit_stream(spark, str(feed)), table, quarantine, ckpt):
+            q.awaitTermination()
+
+    first.coalesce(1).write.mode("append").parquet(str(feed))
+    run()
+    assert sorted(r["edit_id"] for r in S.read_ingested(spark, table).collect()) == [1]
+    second.coalesce(1).write.mode("append").parquet(str(feed))
+    run()
+    run()
+    ingested = sorted(r["edit_id"] for r in S.read_ingested(spark, table).collect())
+    assert ingested == [1, 4, 5, 6]
+    quarantined = sorted(r["edit_id"] for r in spark.read.parquet(quarantine).collect())
+    assert quarantined == [2, 3]
