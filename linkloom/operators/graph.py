@@ -163,11 +163,16 @@ def hits_scores(pages: DataFrame, rounds: int = 20) -> DataFrame:
     authorities linked to, each vector divided by its Euclidean norm unless
     that norm is zero.  Both vectors are checkpointed every round, so each
     round's plan reads only the previous round's stored vector.
+
+    The edge list is stored partitioned by source, so the authority step
+    joins hubs to it without moving it.  The hub step joins authorities by
+    target and leaves the strategy to the planner: a broadcast of the
+    authority vector while it is small, otherwise a shuffle by target in
+    which adaptive execution splits the partitions of heavily linked pages.
     """
     n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     titles = checkpoint(titles_of(pages), "title", partitions=n)
     edges = checkpoint(title_edges(pages), "src", partitions=n)
-    redges = checkpoint(edges, "dst", partitions=n)
 
     hub = titles.withColumn("hub", F.lit(1.0))
     auth = None
@@ -185,7 +190,7 @@ def hits_scores(pages: DataFrame, rounds: int = 20) -> DataFrame:
             "authority",
         )
         h_out = (
-            redges.join(auth.withColumnRenamed("title", "dst"), "dst")
+            edges.join(auth.withColumnRenamed("title", "dst"), "dst")
             .groupBy("src")
             .agg(F.sum("authority").alias("hub"))
             .withColumnRenamed("src", "title")

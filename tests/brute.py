@@ -169,3 +169,24 @@ def two_hop(pages):
             two |= out[x]
         res[t] = (len(one), len(two - {t}))
     return res
+
+
+def hits(pages, rounds):
+    """Hub and authority per title after ``rounds`` normalised power steps."""
+    edges = title_edges(pages)
+    hub = {t: 1.0 for t in pages}
+    auth = {}
+    for _ in range(rounds):
+        auth = {t: 0.0 for t in pages}
+        for a, b in edges:
+            auth[b] += hub[a]
+        norm = sum(v * v for v in auth.values()) ** 0.5
+        if norm > 0:
+            auth = {t: v / norm for t, v in auth.items()}
+        hub = {t: 0.0 for t in pages}
+        for a, b in edges:
+            hub[a] += auth[b]
+        norm = sum(v * v for v in hub.values()) ** 0.5
+        if norm > 0:
+            hub = {t: v / norm for t, v in hub.items()}
+    return hub, auth

@@ -55,10 +55,13 @@ def test_textbook_rank_sums_to_one(pages):
     assert ranks.keys() == PAGES.keys()
 
 
-def test_hits_vectors_are_unit(pages):
+def test_hits_matches_power_iteration(pages):
     rows = G.hits_scores(pages, rounds=5).collect()
+    hub, auth = brute.hits(PAGES, 5)
+    for r in rows:
+        assert math.isclose(r["hub"], hub[r["title"]], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r["authority"], auth[r["title"]], rel_tol=1e-9, abs_tol=1e-12)
     assert math.isclose(sum(r["hub"] ** 2 for r in rows), 1.0, rel_tol=1e-9)
-    assert math.isclose(sum(r["authority"] ** 2 for r in rows), 1.0, rel_tol=1e-9)
 
 
 def test_reciprocal_and_self_links(pages):
