@@ -190,3 +190,39 @@ def hits(pages, rounds):
         if norm > 0:
             hub = {t: v / norm for t, v in hub.items()}
     return hub, auth
+
+
+def textbook(pages, rounds=10, d=0.85):
+    """Rank that sums to one: teleport (1-d)/P, dangling rank spread evenly."""
+    p = len(pages)
+    counting = {t: [x for x in links if x in pages] for t, links in pages.items()}
+    r = {t: 1.0 / p for t in pages}
+    for _ in range(rounds):
+        dangling = sum(r[t] for t in pages if not counting[t])
+        inc = {t: 0.0 for t in pages}
+        for t, targets in counting.items():
+            for x in targets:
+                inc[x] += r[t] / len(targets)
+        r = {t: (1 - d) / p + d * (inc[t] + dangling / p) for t in pages}
+    return r
+
+
+def topic(pages, seeds, rounds=20, d=0.85):
+    """Rank restarting at weighted seed titles; only entries above zero."""
+    weights = {t: w for t, w in seeds.items() if t in pages}
+    total = sum(weights.values())
+    if not weights:
+        return {}
+    s = {t: w / total for t, w in weights.items()}
+    r = dict(s)
+    for _ in range(rounds):
+        inc = {}
+        for q, rq in r.items():
+            links = pages[q]
+            deg = out_degree(links)
+            for x in links:
+                if x != "" and x in pages:
+                    inc[x] = inc.get(x, 0.0) + rq / deg
+        keys = set(inc) | set(s)
+        r = {t: (1 - d) * s.get(t, 0.0) + d * inc.get(t, 0.0) for t in keys}
+    return {t: v for t, v in r.items() if v > 0}

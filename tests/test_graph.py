@@ -49,10 +49,25 @@ def test_strong_components(pages):
     assert _labels(G.strong_components(pages)) == _with_sizes(brute.strong_labels(PAGES))
 
 
-def test_textbook_rank_sums_to_one(pages):
+def test_textbook_rank(pages):
     ranks = {r["title"]: r["rank"] for r in G.textbook_rank(pages).collect()}
     assert math.isclose(sum(ranks.values()), 1.0, rel_tol=1e-12)
-    assert ranks.keys() == PAGES.keys()
+    want = brute.textbook(PAGES)
+    assert ranks.keys() == want.keys()
+    for t, v in want.items():
+        assert math.isclose(ranks[t], v, rel_tol=1e-9), t
+
+
+def test_topic_rank(spark, pages):
+    portals = spark.createDataFrame(
+        [(1, "t", "A", 1.0), (1, "t", "E", 3.0), (2, "u", "Nowhere", 1.0)],
+        "topic_id int, topic string, title string, weight double",
+    )
+    got = {(r["topic_id"], r["title"]): r["rank"] for r in G.topic_rank(pages, portals).collect()}
+    want = {(1, t): v for t, v in brute.topic(PAGES, {"A": 1.0, "E": 3.0}).items()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert math.isclose(got[k], v, rel_tol=1e-9), k
 
 
 def test_hits_matches_power_iteration(pages):
