@@ -126,19 +126,41 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Edge rows per partition of the stored edge list (a row is two titles and
+# two numbers, roughly 100 bytes in memory, so about 200 MB per partition).
+EDGE_ROWS_PER_PARTITION = 2_000_000
+
+
+def partitions_for(df: DataFrame, rows: int) -> int:
+    """Partition count for a loop-invariant table of ``rows`` rows.
+
+    It grows with the data, and it is never below the session's shuffle
+    partition count, so the planner keeps the stored layout when it joins
+    the table to a freshly shuffled one.
+    """
+    return max(_partitions(df), -(-rows // EDGE_ROWS_PER_PARTITION))
+
+
 class RankGraph:
     """Loop-invariant inputs of the rank rounds, partitioned and checkpointed.
 
     ``titles`` is hash-partitioned by title and ``edges`` by source with the
     same partition count, so each round joins them without re-shuffling.
+    Unless ``partitions`` is given, the count follows the number of edges
+    (see :func:`partitions_for`).
     """
 
     def __init__(self, pages: DataFrame, partitions: int | None = None):
-        n = partitions or _partitions(pages)
-        self.partitions = n
-        self.pages = checkpoint(pages, "title", partitions=n)
-        self.titles = self.pages.select("title")
-        self.edges = checkpoint(weighted_edges(self.pages), "src", partitions=n)
+        pages = checkpoint(pages)
+        edges = weighted_edges(pages).persist()
+        try:
+            n = partitions or partitions_for(pages, edges.count())
+            self.partitions = n
+            self.pages = checkpoint(pages, "title", partitions=n)
+            self.titles = self.pages.select("title")
+            self.edges = checkpoint(edges, "src", partitions=n)
+        finally:
+            edges.unpersist()
         self.dampings: DataFrame | None = None
 
     def step(self, ranks: DataFrame, damping: float | None = None) -> DataFrame:
