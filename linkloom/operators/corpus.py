@@ -9,6 +9,7 @@ so the shuffle that removes them carries titles and links, not whole pages.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,62 @@ def _key(corpus: DataFrame) -> list[str]:
     return [KEY] if KEY in corpus.columns else []
 
 
+# Most repeated line ids whose first copies are broadcast; beyond it copies are
+# dropped by a shuffle on the line id.
+MAX_BROADCAST_REPEATS = 200_000
+
+
 def one_per_line(df: DataFrame) -> DataFrame:
     """Drop re-delivered copies (rows sharing a ``line_id``)."""
     return df.dropDuplicates([KEY]) if KEY in df.columns else df
 
 
+def without_copies(corpus: DataFrame, max_repeats: int = MAX_BROADCAST_REPEATS) -> DataFrame:
+    """The corpus with re-delivered copies dropped, usually without a shuffle of lines.
+
+    Copies are rare, so the line ids delivered more than once are found first
+    with an aggregate over the id column alone.  Without any, the corpus is
+    returned as it is.  When there are at most ``max_repeats`` of them and the
+    corpus is a file scan, the position (file, row) of each one's first copy
+    is broadcast (its size is bounded by that count) and every other copy is
+    filtered out where it lies.  Otherwise the copies are dropped by a
+    shuffle on the line id.
+    """
+    if KEY not in corpus.columns:
+        return corpus
+    repeated = (
+        corpus.groupBy(KEY).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    ).select(KEY)
+    n = repeated.count()
+    if n == 0:
+        return corpus
+    try:
+        located = corpus.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.row_index").alias("_row"),
+        )
+        located.schema
+    except AnalysisException:
+        return one_per_line(corpus)
+    if n > max_repeats:
+        return one_per_line(corpus)
+    firsts = (
+        located.select(KEY, "_file", "_row")
+        .join(F.broadcast(repeated), KEY, "left_semi")
+        .groupBy(KEY)
+        .agg(F.min(F.struct("_file", "_row")).alias("_first"))
+    )
+    keep = F.col("_first").isNull() | (
+        (F.col("_first._file") == F.col("_file")) & (F.col("_first._row") == F.col("_row"))
+    )
+    return (
+        located.join(F.broadcast(firsts), KEY, "left")
+        .where(keep)
+        .select(*corpus.columns)
+    )
+
+
 def non_empty_lines(corpus: DataFrame) -> DataFrame:
     """Lines holding at least one character; blank lines are kept."""
     return one_per_line(corpus.select(*_key(corpus), "line").where(non_empty("line")))
@@ -58,13 +110,12 @@ def link_graph(corpus: DataFrame) -> DataFrame:
     """One adjacency row per page line: title and ordered links.
 
     Lines whose title repeats stay separate rows; lines without links get an
-    empty list.  This is a narrow projection plus filter: no shuffle unless
-    copies must be dropped.
+    empty list.  This is a narrow projection plus filter over the corpus
+    without its re-delivered copies (see :func:`without_copies`).
     """
-    graph = corpus.select(
+    return without_copies(corpus).select(
         *_key(corpus), title_of("line").alias("title"), links_of("line").alias("links")
     ).where(F.col("title") != "")
-    return one_per_line(graph)
 
 
 def out_degrees(graph: DataFrame) -> DataFrame:
@@ -244,6 +295,7 @@ __all__ = [
     "links_of_blocks",
     "non_empty_lines",
     "one_per_line",
+    "without_copies",
     "out_degrees",
     "page_count",
     "rejected_lines",
