@@ -146,21 +146,14 @@ class RankGraph:
 
     ``titles`` is hash-partitioned by title and ``edges`` by source with the
     same partition count, so each round joins them without re-shuffling.
-    Unless ``partitions`` is given, the count follows the number of edges
-    (see :func:`partitions_for`).
     """
 
     def __init__(self, pages: DataFrame, partitions: int | None = None):
-        pages = checkpoint(pages)
-        edges = weighted_edges(pages).persist()
-        try:
-            n = partitions or partitions_for(pages, edges.count())
-            self.partitions = n
-            self.pages = checkpoint(pages, "title", partitions=n)
-            self.titles = self.pages.select("title")
-            self.edges = checkpoint(edges, "src", partitions=n)
-        finally:
-            edges.unpersist()
+        n = partitions or _partitions(pages)
+        self.partitions = n
+        self.pages = checkpoint(pages, "title", partitions=n)
+        self.titles = self.pages.select("title")
+        self.edges = checkpoint(weighted_edges(self.pages), "src", partitions=n)
         self.dampings: DataFrame | None = None
 
     def step(self, ranks: DataFrame, damping: float | None = None) -> DataFrame:
@@ -200,6 +193,17 @@ class RankGraph:
         )
 
 
+def rank_graph(state: DataFrame) -> RankGraph:
+    """The :class:`RankGraph` of a stored state's pages (greatest list per title).
+
+    Its partition count follows the state's link slots, an upper bound of the
+    edge count that costs one scan of the stored state.
+    """
+    slots = state.agg(F.sum(F.size("links"))).first()[0] or 0
+    pages = state.groupBy("title").agg(F.max("links").alias("links"))
+    return RankGraph(pages, partitions_for(state, slots))
+
+
 def first_round_incoming(state: DataFrame) -> DataFrame:
     """Shares of round 1, sent by every row of a possibly repeated state."""
     return sum_contributions(rank_contributions(state)).select("dst", "incoming")
@@ -222,8 +226,7 @@ def pagerank(
     """
     _check(rounds, damping)
     state = checkpoint(state.select("title", "rank", "links"))
-    pages = state.groupBy("title").agg(F.max("links").alias("links"))
-    graph = RankGraph(pages)
+    graph = rank_graph(state)
     ranks = graph.apply(first_round_incoming(state), damping)
     ranks = _after_round(1, ranks, on_round, checkpoint_every, rounds)
     for k in range(2, rounds + 1):
@@ -270,8 +273,7 @@ def damping_sweep(
     for d in dampings:
         _check(rounds, d)
     seeded = checkpoint(seed_link_graph(corpus).select("title", "rank", "links"))
-    pages = seeded.groupBy("title").agg(F.max("links").alias("links"))
-    graph = RankGraph(pages)
+    graph = rank_graph(seeded)
     dl = seeded.sparkSession.createDataFrame([(float(d),) for d in dampings], "damping double")
     graph.dampings = dl
     first = first_round_incoming(seeded).crossJoin(F.broadcast(dl))
@@ -299,8 +301,7 @@ def rank_until_converged(
     """
     _check(max_rounds, damping)
     seeded = checkpoint(seed_link_graph(corpus).select("title", "rank", "links"))
-    pages = seeded.groupBy("title").agg(F.max("links").alias("links"))
-    graph = RankGraph(pages)
+    graph = rank_graph(seeded)
     ranks = checkpoint(graph.apply(first_round_incoming(seeded), damping))
     done = 1
     while done < max_rounds:
