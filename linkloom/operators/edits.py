@@ -19,6 +19,14 @@ ACTIONS = ("create", "edit", "delete")
 EDIT_COLUMNS = ["edit_id", "title", "action", "edit_ts", "arrived_ts", "editor_id", "line"]
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def is_valid_edit() -> Column:
     action_ok = F.col("action").isin(*ACTIONS)
     return F.coalesce(
@@ -136,7 +144,7 @@ def late_edits_by_day(edits: DataFrame) -> DataFrame:
     largest delay in whole seconds and the late share.  All actions count."""
     delay_us = F.unix_micros("arrived_ts") - F.unix_micros("edit_ts")
     one = distinct_edits(edits).select(
-        F.to_date("edit_ts").alias("day"), delay_us.alias("delay_us")
+        utc_day("edit_ts").alias("day"), delay_us.alias("delay_us")
     )
     return one.groupBy("day").agg(
         F.count(F.lit(1)).alias("edits"),
@@ -204,7 +212,7 @@ def top_edited_pages_daily(valid: DataFrame, k: int = 5, salts: int = 16) -> Dat
     then each day picks from at most ``k * salts`` candidates, so a day
     with very many titles never sits in one task.
     """
-    counts = valid.groupBy(F.to_date("edit_ts").alias("day"), "title").agg(
+    counts = valid.groupBy(utc_day("edit_ts").alias("day"), "title").agg(
         F.count(F.lit(1)).alias("edits")
     )
     order = [F.desc("edits"), F.asc("title")]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.operators.edits import EDIT_COLUMNS, is_valid_edit
+from linkloom.operators.edits import EDIT_COLUMNS, is_valid_edit, utc_day
 
 EDIT_SCHEMA = T.StructType(
     [
@@ -80,7 +80,7 @@ def ingest_edit_feed(
     """
     once = stream.dropDuplicates(["edit_id"])
     valid = once.where(is_valid_edit()).select(*EDIT_COLUMNS).withColumn(
-        "day", F.to_date("edit_ts")
+        "day", utc_day("edit_ts")
     )
     invalid = once.where(~is_valid_edit())
     q1 = _run(

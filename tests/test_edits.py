@@ -88,3 +88,19 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     assert ingested == [1, 4, 5, 6]
     quarantined = sorted(r["edit_id"] for r in spark.read.parquet(quarantine).collect())
     assert quarantined == [2, 3]
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    # made-up edits just before and after midnight UTC
+    rows = [
+        (1, "A", "edit", dt.datetime(2024, 1, 1, 23, 30), dt.datetime(2024, 1, 2, 1, 0), 1, "x", None),
+        (2, "A", "edit", dt.datetime(2024, 1, 2, 0, 30), dt.datetime(2024, 1, 2, 0, 40), 1, "x", None),
+    ]
+    edits = spark.createDataFrame(rows, SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        days = sorted((r["day"], r["late"]) for r in E.late_edits_by_day(edits).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 0)]
