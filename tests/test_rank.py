@@ -88,3 +88,11 @@ def test_history_ends_at_final_ranks(spark, small_dir, tmp_path):
     last = {r["title"]: r["rank"] for r in history.where("round = 10").collect()}
     _close(last, brute.rank(_rows(f"{small_dir}/wiki_lines.parquet")))
     assert history.select("round").distinct().count() == 10
+
+
+def test_empty_and_titleless_corpora_rank_nothing(spark, tmp_path):
+    empty = spark.createDataFrame([], "line_id bigint, line string")
+    assert R.rank_corpus(empty).count() == 0
+    # made-up lines that hold text but no page title
+    titleless = spark.createDataFrame([(1, "   "), (2, "<text>[[A]]</text>")], "line_id bigint, line string")
+    assert jobs.rank_lines_job(titleless, str(tmp_path / "out")).count() == 0
