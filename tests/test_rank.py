@@ -11,6 +11,7 @@ import pytest
 import brute
 from linkloom.operators import rank as R
 from linkloom.plans import jobs
+from linkloom.session import checkpoint
 from linkloom.sources.state import clean_state, read_rank_lines, write_ranks
 
 
@@ -96,3 +97,24 @@ def test_empty_and_titleless_corpora_rank_nothing(spark, tmp_path):
     # made-up lines that hold text but no page title
     titleless = spark.createDataFrame([(1, "   "), (2, "<text>[[A]]</text>")], "line_id bigint, line string")
     assert jobs.rank_lines_job(titleless, str(tmp_path / "out")).count() == 0
+
+
+def test_round_moves_only_ranks_and_partial_sums(spark, small_dir):
+    corpus = spark.read.parquet(f"{small_dir}/wiki_lines.parquet")
+    seeded = checkpoint(R.seed_link_graph(corpus).select("title", "rank", "links"))
+    graph = R.rank_graph(seeded)
+    ranks = checkpoint(graph.apply(R.first_round_incoming(seeded), 0.85))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        plan = graph.step(ranks, 0.85)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    # one exchange for (title, rank) by source, one for the partial sums by target
+    assert plan.count("Exchange hashpartitioning") == 2, plan
