@@ -55,3 +55,34 @@ def test_state_problems_on_made_up_rows(spark):
         {("A", "copy"): 1, ("B", "null_links"): 1, ("B", "low_rank"): 1,
          ("C", "low_rank"): 1, ("C", "bad_round"): 1}
     )
+
+
+def test_state_vs_corpus(spark, small_dir):
+    import brute
+    from linkloom.operators.corpus import link_graph, unique_pages
+    from linkloom.operators.state_checks import state_vs_corpus
+
+    lines = pq.read_table(f"{small_dir}/wiki_lines.parquet", columns=["line_id", "line"])
+    rows = list(zip(lines.column("line_id").to_pylist(), lines.column("line").to_pylist()))
+    corpus = {}
+    for _, t, links in brute.graph(rows):
+        corpus[t] = max(corpus.get(t, links), links)
+    state = {
+        r["title"]: r["links"] or []
+        for r in pq.read_table(f"{small_dir}/saved_state.parquet").to_pylist()
+    }
+    want = {}
+    for t in set(corpus) | set(state):
+        if t not in corpus:
+            want[t] = "state_only"
+        elif t not in state:
+            want[t] = "corpus_only"
+        elif corpus[t] != state[t]:
+            want[t] = "links_differ"
+    pages = unique_pages(link_graph(spark.read.parquet(f"{small_dir}/wiki_lines.parquet")))
+    got = {
+        r["title"]: r["status"]
+        for r in state_vs_corpus(spark.read.parquet(f"{small_dir}/saved_state.parquet"), pages)
+        .collect()
+    }
+    assert got == want
