@@ -104,3 +104,35 @@ def test_days_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert days == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 0)]
+
+
+def test_rerank_after_edits_matches_rule(spark, small_dir):
+    import math
+
+    import pyarrow.parquet as pq
+
+    import brute
+    from linkloom.plans import queries as Q
+
+    edits = {}
+    for e in pq.read_table(f"{small_dir}/page_edits.parquet").to_pylist():
+        edits.setdefault(e["edit_id"], e)
+    valid = [
+        e for e in edits.values()
+        if e["action"] in ("create", "edit", "delete")
+        and (e["line"] is not None or e["action"] == "delete")
+    ]
+    latest = {}
+    for e in valid:
+        cur = latest.get(e["title"])
+        if cur is None or (e["edit_ts"], e["edit_id"]) > (cur["edit_ts"], cur["edit_id"]):
+            latest[e["title"]] = e
+    t = pq.read_table(f"{small_dir}/wiki_lines.parquet", columns=["line_id", "line"])
+    lines = brute.one_per_id(zip(t.column("line_id").to_pylist(), t.column("line").to_pylist()))
+    merged = [(("l", i), line) for i, line in lines if brute.title_of(line) not in latest]
+    merged += [(("e", e["edit_id"]), e["line"]) for e in latest.values() if e["action"] != "delete"]
+    want = brute.rank(merged)
+    got = {r["title"]: r["rank"] for r in Q.rerank_after_edits(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert math.isclose(got[k], v, rel_tol=1e-9), k
