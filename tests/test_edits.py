@@ -136,3 +136,35 @@ def test_rerank_after_edits_matches_rule(spark, small_dir):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert math.isclose(got[k], v, rel_tol=1e-9), k
+
+
+def test_edit_link_changes_on_table(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    import brute
+    from linkloom.plans import queries as Q
+
+    edits = {}
+    for e in pq.read_table(f"{small_dir}/page_edits.parquet").to_pylist():
+        edits.setdefault(e["edit_id"], e)
+    valid = sorted(
+        (e for e in edits.values()
+         if e["action"] in ("create", "edit", "delete")
+         and (e["line"] is not None or e["action"] == "delete")),
+        key=lambda e: (e["title"], e["edit_ts"], e["edit_id"]),
+    )
+    want, prev = {}, {}
+    for e in valid:
+        targets = set() if e["action"] == "delete" else {
+            x for x in brute.links_of(e["line"]) if x != ""
+        }
+        if e["title"] in prev and e["action"] in ("create", "edit"):
+            old = prev[e["title"]]
+            want[e["edit_id"]] = (
+                sorted(targets - old, key=lambda s: s.encode()),
+                sorted(old - targets, key=lambda s: s.encode()),
+            )
+        prev[e["title"]] = targets
+    got = {r["edit_id"]: (list(r["added"]), list(r["removed"])) for r in
+           Q.edit_link_changes(spark, small_dir).collect()}
+    assert got == want
