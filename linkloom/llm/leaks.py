@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ERROR_RATE = 0.08
+ERROR_RATE = 0.1
 #: Characters of benchmark text that one pass holds in each task.
 BLOCK_CHARS = 2_000_000
 LEAKS = "doc_id long, item_id long, distance int, budget int, start long, end long"
