@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from linkloom.session import scratch_path, write_and_read
 
-LENGTH, PREFIX = 400, 160
+LENGTH, PREFIX = 400, 240
 #: Batches in which a whole corpus enters the index.
 BATCHES = 4
 _BASE = 0x5851F42D4C957F2D
@@ -33,6 +33,17 @@ _BYTE = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64)
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    Collecting garbage then lets Spark delete the shuffle files behind it, which
+    would otherwise pile up over the steps of this job.
+    """
+    table = write_and_read(df, scratch_path(df.sparkSession, name))
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 class Hasher:
     """Hashes of any stretches of a text, from one running sum over its bytes."""
 
@@ -99,7 +110,7 @@ class SuffixIndex:
             size *= 2
         level = self._merged(parts).sortWithinPartitions("key")
         self._levels.append(
-            (size, write_and_read(level, scratch_path(suffixes.sparkSession, "suffixes")))
+            (size, _stored(level, "suffixes"))
         )
 
     @staticmethod
@@ -172,9 +183,7 @@ def remove_repeats(
     for k in range(batches):
         index.add(suffixes.where(F.col("batch") == k))
 
-    hits = write_and_read(
-        suffixes.drop("batch").join(index.repeated(), "key"), scratch_path(spark, "repeated")
-    )
+    hits = _stored(suffixes.drop("batch").join(index.repeated(), "key"), "repeated")
     # Surroundings of mixed prefixes: those seen again repeat whole; one place stands for all.
     places = (
         hits.where("mixed").groupBy("key", "around")
@@ -190,11 +199,8 @@ def remove_repeats(
         *(F.collect_list(F.when(F.col("kind") == k, F.col("at"))).alias(name)
           for k, name in enumerate(("again", "stands", "open")))
     )
-    touched = write_and_read(
-        docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id")
-        .select("doc_id", _bytes(F.col("text")).alias("data"), "again", "stands", "open"),
-        scratch_path(spark, "touched"),
-    )
+    touched = _stored(docs.select(F.col("doc_id").cast("long"), "text").join(marks, "doc_id")
+        .select("doc_id", _bytes(F.col("text")).alias("data"), "again", "stands", "open"), "touched")
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Hashes of the passages not yet decided (start >= 0), and of those they may equal."""
@@ -212,11 +218,8 @@ def remove_repeats(
                          "passage": hasher.of(start, start + length).view(np.int64)}
                     )
 
-    passages = write_and_read(
-        touched.where("size(open) + size(stands) > 0")
-        .mapInPandas(look_up, "doc_id long, start int, passage long"),
-        scratch_path(spark, "passages"),
-    )
+    passages = _stored(touched.where("size(open) + size(stands) > 0")
+        .mapInPandas(look_up, "doc_id long, start int, passage long"), "passages")
     twice = (
         passages.groupBy("passage")
         .agg(F.sum(F.when(F.col("start") < 0, 2).otherwise(1)).alias("n"))
