@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.session import scratch_path, write_and_read
@@ -44,6 +44,12 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a table that this job wrote and no longer needs."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 class Hasher:
     """Hashes of any stretches of a text, from one running sum over its bytes."""
 
@@ -96,8 +102,11 @@ def sampled_suffixes(data: bytes, length: int, prefix: int) -> tuple[np.ndarray,
 class SuffixIndex:
     """Levels of (key, least, most, n): a prefix, the range of its surroundings, its count."""
 
-    def __init__(self) -> None:
-        self._levels: list[tuple[int, DataFrame]] = []
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_path(spark, "suffix-levels")
+        self._levels: list[tuple[int, str]] = []
+        self._written = 0
 
     def add(self, suffixes: DataFrame) -> None:
         """Enter a batch (key, around); merge it with the levels of its size."""
@@ -105,13 +114,22 @@ class SuffixIndex:
             suffixes.select("key", F.col("around").alias("least"), F.col("around").alias("most"),
                             F.lit(1).cast("long").alias("n"))
         ]
+        merged = []
         while self._levels and self._levels[-1][0] == size:
-            parts.append(self._levels.pop()[1])
+            merged.append(self._levels.pop()[1])
+            parts.append(self._spark.read.parquet(merged[-1]))
             size *= 2
-        level = self._merged(parts).sortWithinPartitions("key")
-        self._levels.append(
-            (size, _stored(level, "suffixes"))
-        )
+        self._written += 1
+        path = f"{self._folder}/{self._written}"
+        self._merged(parts).sortWithinPartitions("key").write.parquet(path)
+        self._levels.append((size, path))
+        for old in merged:
+            _delete(self._spark, old)
+
+    def delete(self) -> None:
+        """Delete all levels from storage."""
+        _delete(self._spark, self._folder)
+        self._levels = []
 
     @staticmethod
     def _merged(parts: list[DataFrame]) -> DataFrame:
@@ -121,7 +139,7 @@ class SuffixIndex:
 
     def repeated(self) -> DataFrame:
         """Prefixes that occur twice or more: key, and whether their surroundings differ."""
-        levels = [level for _, level in self._levels]
+        levels = [self._spark.read.parquet(path) for _, path in self._levels]
         whole = levels[0] if len(levels) == 1 else self._merged(levels)
         return whole.where("n > 1").select("key", (F.col("least") != F.col("most")).alias("mixed"))
 
@@ -179,11 +197,13 @@ def remove_repeats(
     docs.select(batch, F.col("doc_id").cast("long"), data).mapInPandas(sample, shape).write.partitionBy(
         "batch").parquet(folder)
     suffixes = spark.read.schema(shape).parquet(folder)
-    index = SuffixIndex()
+    index = SuffixIndex(spark)
     for k in range(batches):
         index.add(suffixes.where(F.col("batch") == k))
 
     hits = _stored(suffixes.drop("batch").join(index.repeated(), "key"), "repeated")
+    index.delete()
+    _delete(spark, folder)
     # Surroundings of mixed prefixes: those seen again repeat whole; one place stands for all.
     places = (
         hits.where("mixed").groupBy("key", "around")
