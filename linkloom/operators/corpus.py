@@ -10,7 +10,7 @@ so the shuffle that removes them carries titles and links, not whole pages.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.markup import (
@@ -21,6 +21,7 @@ from linkloom.functions.markup import (
     text_blocks_of,
     title_of,
 )
+from linkloom.session import scratch_path, write_and_read
 
 KEY = "line_id"
 
@@ -29,81 +30,60 @@ def _key(corpus: DataFrame) -> list[str]:
     return [KEY] if KEY in corpus.columns else []
 
 
-# Most repeated line ids whose first copies are broadcast; beyond it copies are
-# dropped by a shuffle on the line id.
-MAX_BROADCAST_REPEATS = 200_000
-
-
 def one_per_line(df: DataFrame) -> DataFrame:
     """Drop re-delivered copies (rows sharing a ``line_id``)."""
     return df.dropDuplicates([KEY]) if KEY in df.columns else df
 
 
-def without_copies(corpus: DataFrame, max_repeats: int = MAX_BROADCAST_REPEATS) -> DataFrame:
-    """The corpus with re-delivered copies dropped, usually without a shuffle of lines.
+def without_copies(corpus: DataFrame, **columns: Column) -> DataFrame:
+    """The named columns of the corpus, with re-delivered copies dropped.
 
-    Copies are rare, so the line ids delivered more than once are found first
-    with an aggregate over the id column alone.  Without any, the corpus is
-    returned as it is.  When there are at most ``max_repeats`` of them and the
-    corpus is a file scan, the position (file, row) of each one's first copy
-    is broadcast (its size is bounded by that count) and every other copy is
-    filtered out where it lies.  Otherwise the copies are dropped by a
-    shuffle on the line id.
+    The line ids delivered more than once come from an aggregate over the id
+    column alone.  The place (file, row) of each one's first copy is written to
+    the shared folder, so its size is known when the planner chooses how to
+    join it to the lines, whatever the size of the corpus.  Only the requested
+    columns take part in that join.  Frames that are not file scans have no
+    such places; their copies are dropped by a shuffle on the line id.
     """
     if KEY not in corpus.columns:
-        return corpus
-    repeated = (
-        corpus.groupBy(KEY).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-    ).select(KEY)
-    n = repeated.count()
-    if n == 0:
-        return corpus
+        return corpus.select(*(c.alias(name) for name, c in columns.items()))
+    wanted = [F.col(KEY), *(c.alias(name) for name, c in columns.items() if name != KEY)]
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
     try:
-        located = corpus.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.row_index").alias("_row"),
-        )
+        located = corpus.select(*wanted, place)
         located.schema
     except AnalysisException:
-        return one_per_line(corpus)
-    if n > max_repeats:
-        return one_per_line(corpus)
-    firsts = (
-        located.select(KEY, "_file", "_row")
-        .join(F.broadcast(repeated), KEY, "left_semi")
+        return one_per_line(corpus.select(*wanted))
+    firsts = write_and_read(
+        corpus.select(KEY, place)
         .groupBy(KEY)
-        .agg(F.min(F.struct("_file", "_row")).alias("_first"))
-    )
-    keep = F.col("_first").isNull() | (
-        (F.col("_first._file") == F.col("_file")) & (F.col("_first._row") == F.col("_row"))
-    )
-    return (
-        located.join(F.broadcast(firsts), KEY, "left")
-        .where(keep)
-        .select(*corpus.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("_place").alias("_first"))
+        .where("_copies > 1")
+        .select(KEY, "_first"),
+        scratch_path(corpus.sparkSession, "first-copies"),
     )
+    keep = F.col("_first").isNull() | (F.col("_first") == F.col("_place"))
+    return located.join(firsts, KEY, "left").where(keep).drop("_first", "_place")
 
 
 def non_empty_lines(corpus: DataFrame) -> DataFrame:
     """Lines holding at least one character; blank lines are kept."""
-    return one_per_line(corpus.select(*_key(corpus), "line").where(non_empty("line")))
+    return without_copies(corpus, line=F.col("line")).where(non_empty("line"))
 
 
 def extract_titles(corpus: DataFrame) -> DataFrame:
     """Each line's last title, dropping lines without a non-empty one."""
-    titled = corpus.select(*_key(corpus), title_of("line").alias("title"))
-    return one_per_line(titled.where(F.col("title") != ""))
+    return without_copies(corpus, title=title_of("line")).where(F.col("title") != "")
 
 
 def extract_text_blocks(corpus: DataFrame) -> DataFrame:
     """The raw text blocks of each line, in order (possibly none)."""
-    return one_per_line(corpus.select(*_key(corpus), text_blocks_of("line").alias("blocks")))
+    return without_copies(corpus, blocks=text_blocks_of("line"))
 
 
 def extract_links(corpus: DataFrame) -> DataFrame:
     """Each line's link targets in page order, exactly as written."""
-    return one_per_line(corpus.select(*_key(corpus), links_of("line").alias("links")))
+    return without_copies(corpus, links=links_of("line"))
 
 
 def link_graph(corpus: DataFrame) -> DataFrame:
@@ -113,9 +93,9 @@ def link_graph(corpus: DataFrame) -> DataFrame:
     empty list.  This is a narrow projection plus filter over the corpus
     without its re-delivered copies (see :func:`without_copies`).
     """
-    return without_copies(corpus).select(
-        *_key(corpus), title_of("line").alias("title"), links_of("line").alias("links")
-    ).where(F.col("title") != "")
+    return without_copies(corpus, title=title_of("line"), links=links_of("line")).where(
+        F.col("title") != ""
+    )
 
 
 def out_degrees(graph: DataFrame) -> DataFrame:

@@ -119,24 +119,19 @@ def page_lines_with_text(corpus: DataFrame) -> DataFrame:
 
 
 def merged_corpus(corpus: DataFrame, valid: DataFrame) -> DataFrame:
-    """The corpus as it stands after the edits, as ``(line_id, line)``.
+    """The corpus as it stands after the edits, one row per ``line``.
 
     Lines that are not pages stay, page lines of edited titles are replaced
-    by the latest edit's line (or removed by a delete).  Corpus lines keep
-    their id; edit lines are keyed by their edit id in a separate key space.
+    by the latest edit's line (or removed by a delete).  No line is held twice
+    for being delivered twice, so the result needs no line ids.
     """
     latest = latest_edits(valid)
     lines = one_per_line(corpus.select("line_id", "line")).withColumn(
         "title", title_of("line")
     )
     untouched = lines.join(latest.select("title"), "title", "left_anti")
-    kept = untouched.select(
-        F.concat(F.lit("l"), F.col("line_id").cast("string")).alias("line_id"), "line"
-    )
-    added = latest.where(F.col("action") != "delete").select(
-        F.concat(F.lit("e"), F.col("edit_id").cast("string")).alias("line_id"), "line"
-    )
-    return kept.unionByName(added)
+    added = latest.where(F.col("action") != "delete").select("line")
+    return untouched.select("line").unionByName(added)
 
 
 def late_edits_by_day(edits: DataFrame) -> DataFrame:
@@ -225,11 +220,15 @@ def top_edited_pages_daily(valid: DataFrame, k: int = 5, salts: int = 16) -> Dat
     ).where(F.col("position") <= k).select("day", "position", "title", "edits")
 
 
-def editor_sessions(valid: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Each editor's sessions: edits split where a pause reaches ``gap``."""
+#: The longest pause inside a session: one microsecond short of thirty minutes.
+LONGEST_PAUSE = "29 minutes 59 seconds 999 milliseconds 999 microseconds"
+
+
+def editor_sessions(valid: DataFrame, longest_pause: str = LONGEST_PAUSE) -> DataFrame:
+    """Each editor's sessions: edits split where a pause exceeds ``longest_pause``."""
     named = valid.where(F.col("editor_id").isNotNull())
     return (
-        named.groupBy("editor_id", F.session_window("edit_ts", gap).alias("s"))
+        named.groupBy("editor_id", F.session_window("edit_ts", longest_pause).alias("s"))
         .agg(
             F.min("edit_ts").alias("session_start"),
             F.max("edit_ts").alias("session_end"),

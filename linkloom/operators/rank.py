@@ -110,16 +110,16 @@ def sort_ranks(ranks: DataFrame) -> DataFrame:
 def weighted_edges(pages: DataFrame) -> DataFrame:
     """Edges of the kept lists with their share factor.
 
-    One row per distinct (src, dst) with ``dst`` a page: ``occurrences`` of the
-    link and the source's ``out_degree``.  Repeated links are combined here so
-    that each round joins one row per distinct pair.
+    One row per distinct (src, dst): ``occurrences`` of the link and the
+    source's ``out_degree``.  Repeated links are combined here so that each
+    round joins one row per distinct pair.  Links to titles without a page stay:
+    what they send is dropped when ranks are updated, which spares a join that
+    would bring all links of a hub page to one task.
     """
     links = link_slots(pages)
-    pairs = links.groupBy("src", "dst").agg(
+    return links.groupBy("src", "dst").agg(
         F.count(F.lit(1)).alias("occurrences"), F.max("out_degree").alias("out_degree")
     )
-    titles = pages.select(F.col("title").alias("dst"))
-    return pairs.join(titles, "dst", "left_semi")
 
 
 def _partitions(df: DataFrame) -> int:

@@ -5,7 +5,7 @@ its link graph only (never from the page's own label): how many links it
 has, how concentrated they are on few targets, how many point nowhere,
 how many pages link to it, and how often its title repeats.  A logistic
 regression from Spark ML is trained on four fifths of the labelled titles;
-the remaining fifth (chosen by a hash of the title and a seed, so the same
+the remaining fifth of each label (every fifth title by a hash of title and seed, so the same
 inputs and seed give the same split and scores) measures the area under
 the ROC curve.
 """
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.markup import out_degree_of
 from linkloom.operators.corpus import kept_edges
+from linkloom.operators.ordering import with_positions
+from linkloom.session import checkpoint
 
 FEATURES = [
     "log_out_degree",
@@ -101,10 +103,12 @@ class SpamModel:
 def train_spam_classifier(
     features: DataFrame, labels: DataFrame, seed: int = 42, model_path: str | None = None
 ) -> SpamModel:
-    """Train on four fifths of labelled titles, report held-out ROC AUC,
-    store the model and score every title."""
-    labelled = features.join(labels, "title")
-    fold = F.pmod(F.xxhash64(F.col("title"), F.lit(seed)), F.lit(5))
+    """Train on four fifths of each label, report the held-out ROC area,
+    store the model and score every title.  Features are computed once."""
+    features = checkpoint(features)
+    order = [F.col("label"), F.xxhash64(F.col("title"), F.lit(seed)), F.col("title")]
+    labelled = with_positions(features.join(labels, "title"), order)
+    fold = F.col("position") % 5
     train = labelled.where(fold != 0)
     held = labelled.where(fold == 0)
     pipeline = Pipeline(

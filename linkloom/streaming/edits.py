@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.operators.edits import EDIT_COLUMNS, is_valid_edit, utc_day
+from linkloom.operators.edits import EDIT_COLUMNS, LONGEST_PAUSE, is_valid_edit, utc_day
 
 EDIT_SCHEMA = T.StructType(
     [
@@ -182,7 +182,7 @@ def editor_sessions(stream: DataFrame, table: str, checkpoint: str, available_no
     sessions = (
         _valid_once(stream)
         .where(F.col("editor_id").isNotNull())
-        .groupBy("editor_id", F.session_window("edit_ts", "30 minutes").alias("s"))
+        .groupBy("editor_id", F.session_window("edit_ts", LONGEST_PAUSE).alias("s"))
         .agg(
             F.min("edit_ts").alias("session_start"),
             F.max("edit_ts").alias("session_end"),

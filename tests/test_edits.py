@@ -168,3 +168,13 @@ def test_edit_link_changes_on_table(spark, small_dir):
     got = {r["edit_id"]: (list(r["added"]), list(r["removed"])) for r in
            Q.edit_link_changes(spark, small_dir).collect()}
     assert got == want
+
+
+def test_sessions_end_at_pauses_of_exactly_thirty_minutes(spark):
+    edits = spark.sql(
+        "SELECT id AS edit_id, 1L AS editor_id, 'T' AS title, "
+        "timestamp'2024-01-01' + make_dt_interval(0, 0, minute) AS edit_ts "
+        "FROM VALUES (1L, 0), (2L, 30), (3L, 59), (4L, 89), (5L, 118) AS v(id, minute)"
+    )
+    sessions = E.editor_sessions(edits).orderBy("session_start").collect()
+    assert [s["edits"] for s in sessions] == [1, 2, 2]

@@ -94,13 +94,12 @@ def test_unique_pages_prefers_non_empty_list(spark):
 
 
 def test_without_copies_keeps_one_row_per_line_id(spark, tmp_path):
-    rows = ODD_LINES + [(1, ODD_LINES[0][1]), (7, ODD_LINES[6][1]), (7, ODD_LINES[6][1])]
+    many = [(100 + i % 500, f"line {i % 500}") for i in range(2000)]
+    rows = ODD_LINES + [(1, ODD_LINES[0][1]), (7, ODD_LINES[6][1]), (7, ODD_LINES[6][1]), *many]
     frame = _frame(spark, rows)
     path = str(tmp_path / "lines")
     frame.repartition(3).write.parquet(path)
     want = sorted(map(tuple, frame.dropDuplicates(["line_id"]).collect()), key=repr)
-    scanned = C.without_copies(spark.read.parquet(path))
-    assert sorted(map(tuple, scanned.collect()), key=repr) == want
-    in_memory = C.without_copies(frame)
-    assert sorted(map(tuple, in_memory.collect()), key=repr) == want
-    assert C.without_copies(frame, max_repeats=0).count() == len(want)
+    for corpus in (spark.read.parquet(path), frame):
+        once = C.without_copies(corpus, line=F.col("line"))
+        assert sorted(map(tuple, once.collect()), key=repr) == want
