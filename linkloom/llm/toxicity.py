@@ -39,7 +39,8 @@ def choose_voters(sample: DataFrame, limit: int = MAX_VOTERS) -> list[str]:
     def spread(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"], strict=True):
-                yield pd.DataFrame({"term": sorted(terms(text)), "label": label})
+                if text:
+                    yield pd.DataFrame({"term": sorted(terms(text)), "label": label})
 
     total, toxic = sample.agg(F.count(F.lit(1)), F.sum("label")).first()
     counts = (

@@ -31,7 +31,11 @@ def test_quality_follows_the_labels(spark, data_root):
 
 def test_toxicity_ranks_held_out_documents(spark, data_root):
     docs, labels = tables(spark, data_root)
-    weights, base = train_toxicity(docs, labels.where("doc_id % 3 > 0"))
+    blank = spark.createDataFrame([(-9, "", 0)], "doc_id long, text string, toxic int")
+    weights, base = train_toxicity(
+        docs.unionByName(blank.select("doc_id", "text"), True),
+        labels.where("doc_id % 3 > 0").unionByName(blank.select("doc_id", "toxic"), True),
+    )
     rows = toxicity_scores(docs, weights, base).join(labels.where("doc_id % 3 = 0"), "doc_id")
     toxic, fine = ([r["score"] for r in rows.where(f"toxic = {k}").collect()] for k in (1, 0))
     wins = sum((a > b) + (a == b) / 2 for a in toxic for b in fine)
