@@ -60,13 +60,11 @@ def in_degrees(pages: DataFrame) -> DataFrame:
 
 def wanted_pages(pages: DataFrame) -> DataFrame:
     """Targets that are not titles, with how often and by how many pages."""
-    missing = kept_edges(pages).join(
-        pages.select(F.col("title").alias("dst")), "dst", "left_anti"
-    )
-    return missing.groupBy(F.col("dst").alias("target")).agg(
+    targets = kept_edges(pages).groupBy(F.col("dst").alias("target")).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.count_distinct("src").alias("linking_pages"),
     )
+    return targets.join(pages.select(F.col("title").alias("target")), "target", "left_anti")
 
 
 def orphan_pages(pages: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def orphan_pages(pages: DataFrame) -> DataFrame:
     edges = kept_edges(pages)
     linked_by_other = edges.where(F.col("src") != F.col("dst")).select(
         F.col("dst").alias("title")
-    )
+    ).distinct()
     self_linked = (
         edges.where(F.col("src") == F.col("dst"))
         .select(F.col("src").alias("title"), F.lit(True).alias("self_linked"))
@@ -130,9 +128,9 @@ def case_mismatched_links(pages: DataFrame) -> DataFrame:
     titles = pages.select(F.col("title").alias("fixed_title"))
     missing = (
         kept_edges(pages)
-        .join(pages.select(F.col("title").alias("dst")), "dst", "left_anti")
         .groupBy(F.col("dst").alias("target"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
+        .join(pages.select(F.col("title").alias("target")), "target", "left_anti")
     )
     trimmed = F.trim(F.col("target"))
     fixed = F.concat(F.upper(F.substring(trimmed, 1, 1)), F.expr("substring(trim(target), 2)"))
@@ -213,14 +211,19 @@ def _fixpoint_changes(old: DataFrame, new: DataFrame, key: str, col: str) -> int
 
 
 def weak_components(pages: DataFrame) -> DataFrame:
-    """Weakly connected parts, labelled by their smallest title.
+    """Weakly connected parts, labelled by their smallest title."""
+    return connected_parts(titles_of(pages), title_edges(pages))
+
+
+def connected_parts(titles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Titles held together by ``pairs`` (src, dst), whichever way these point.
 
     Minimum-label propagation over undirected edges until no label changes.
     Each round also lets a vertex adopt the label of its label ("pointer
     jumping"), which shortens long chains to logarithmically many rounds.
     """
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = title_edges(pages).where(F.col("src") != F.col("dst"))
+    n = int(titles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = pairs.where(F.col("src") != F.col("dst"))
     undirected = checkpoint(
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
@@ -229,14 +232,14 @@ def weak_components(pages: DataFrame) -> DataFrame:
         partitions=n,
     )
     labels = checkpoint(
-        titles_of(pages).select("title", F.col("title").alias("label")), "title", partitions=n
+        titles.select("title", F.col("title").alias("label")), "title", partitions=n
     )
     while True:
         offers = (
             undirected.join(labels.withColumnRenamed("title", "a"), "a")
             .select(F.col("b").alias("title"), "label")
         )
-        best = labels.union(offers).groupBy("title").agg(F.min("label").alias("label"))
+        best = checkpoint(labels.union(offers).groupBy("title").agg(F.min("label").alias("label")))
         jumped = (
             best.alias("v")
             .join(best.alias("l"), F.col("v.label") == F.col("l.title"), "left")
@@ -256,7 +259,12 @@ def weak_components(pages: DataFrame) -> DataFrame:
 
 
 def _with_sizes(labels: DataFrame) -> DataFrame:
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    """Titles with their part and its size.
+
+    The sizes are stored first.  Both sides of the join are then freshly
+    shuffled, so adaptive execution can split the titles of one giant part.
+    """
+    sizes = checkpoint(labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")))
     return labels.join(sizes, "label").select(
         "title", F.col("label").alias("component"), "component_size"
     )
@@ -337,20 +345,17 @@ def strong_components(pages: DataFrame) -> DataFrame:
             "dst",
             partitions=n,
         )
-        size = reached.count()
+        frontier = reached
         while True:
-            back = same.join(reached.select(F.col("title").alias("dst"), "color"), ["dst", "color"])
-            grown = checkpoint(
-                reached.union(back.select(F.col("src").alias("title"), "color"))
-                .distinct(),
-                "title",
-                partitions=n,
+            back = same.join(
+                frontier.select(F.col("title").alias("dst"), "color"), ["dst", "color"]
+            ).select(F.col("src").alias("title"), "color")
+            frontier = checkpoint(
+                back.distinct().join(reached, ["title", "color"], "left_anti")
             )
-            grown_size = grown.count()
-            reached = grown
-            if grown_size == size:
+            if frontier.isEmpty():
                 break
-            size = grown_size
+            reached = checkpoint(reached.unionByName(frontier))
         place(reached.select("title", F.col("color").alias("label")))
     if not parts:
         return spark.createDataFrame(

@@ -222,10 +222,10 @@ def pagerank(
     every row and later rounds by each title from its greatest link list.
     ``on_round(k, ranks)`` is called after each round and may return a
     replacement frame (for instance the ranks read back from a stored
-    table).  Returns ``(title, rank)``.
+    table).  The state is read several times, so pass a stored one.  Returns
+    ``(title, rank)``.
     """
     _check(rounds, damping)
-    state = checkpoint(state.select("title", "rank", "links"))
     graph = rank_graph(state)
     ranks = graph.apply(first_round_incoming(state), damping)
     ranks = _after_round(1, ranks, on_round, checkpoint_every, rounds)
@@ -253,6 +253,11 @@ def seed_link_graph(corpus: DataFrame) -> DataFrame:
     return init_ranks(graph, page_count(corpus))
 
 
+def seeded_state(corpus: DataFrame) -> DataFrame:
+    """The seeded page lines ``(title, rank, links)``, stored for the rounds."""
+    return checkpoint(seed_link_graph(corpus).select("title", "rank", "links"))
+
+
 def rank_corpus(
     corpus: DataFrame,
     rounds: int = ROUNDS,
@@ -260,7 +265,7 @@ def rank_corpus(
     on_round: RoundHook | None = None,
 ) -> DataFrame:
     """Raw page lines to ranks: extract, count N, seed, run the rounds."""
-    return pagerank(seed_link_graph(corpus), rounds, damping, on_round)
+    return pagerank(seeded_state(corpus), rounds, damping, on_round)
 
 
 def damping_sweep(
@@ -272,7 +277,7 @@ def damping_sweep(
     """
     for d in dampings:
         _check(rounds, d)
-    seeded = checkpoint(seed_link_graph(corpus).select("title", "rank", "links"))
+    seeded = seeded_state(corpus)
     graph = rank_graph(seeded)
     dl = seeded.sparkSession.createDataFrame([(float(d),) for d in dampings], "damping double")
     graph.dampings = dl
@@ -300,7 +305,7 @@ def rank_until_converged(
     ``(title, rank, rounds)``.
     """
     _check(max_rounds, damping)
-    seeded = checkpoint(seed_link_graph(corpus).select("title", "rank", "links"))
+    seeded = seeded_state(corpus)
     graph = rank_graph(seeded)
     ranks = checkpoint(graph.apply(first_round_incoming(seeded), damping))
     done = 1

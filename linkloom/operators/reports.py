@@ -10,7 +10,7 @@ from linkloom import DAMPING, ROUNDS
 from linkloom.functions.markup import namespace_of
 from linkloom.operators.corpus import kept_edges, link_slots
 from linkloom.operators.ordering import with_positions
-from linkloom.operators.rank import pagerank, seed_link_graph
+from linkloom.operators.rank import pagerank, seeded_state
 from linkloom.session import checkpoint
 
 def rank_order() -> list:
@@ -92,7 +92,7 @@ def rank_convergence(corpus: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             return kept[k]
         return None
 
-    last = pagerank(seed_link_graph(corpus), rounds, DAMPING, on_round=keep)
+    last = pagerank(seeded_state(corpus), rounds, DAMPING, on_round=keep)
     before = kept[rounds - 1].select("title", F.col("rank").alias("rank_9"))
     return before.join(last.select("title", F.col("rank").alias("rank_10")), "title").select(
         "title", "rank_9", "rank_10", (F.col("rank_10") - F.col("rank_9")).alias("delta")
@@ -106,7 +106,7 @@ def rank_mass_by_round(corpus: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     links whose target is not a title: for round 1 every page line at 1/N,
     for later rounds every title at its previous rank.
     """
-    seeded = checkpoint(seed_link_graph(corpus).select("title", "rank", "links"))
+    seeded = seeded_state(corpus)
     pages = seeded.groupBy("title").agg(F.max("links").alias("links"))
     titles = pages.select(F.col("title").alias("dst"))
 

@@ -85,7 +85,7 @@ def final_rank_state_job(
 ) -> DataFrame:
     """Rank a corpus and store the ranked link graph for later runs."""
     spark = corpus.sparkSession
-    seeded = checkpoint(R.seed_link_graph(corpus).select("title", "rank", "links"))
+    seeded = R.seeded_state(corpus)
     ranks = R.pagerank(seeded, rounds, damping)
     pages = seeded.groupBy("title").agg(F.max("links").alias("links"))
     write_state(final_state(ranks, pages, rounds), path)
@@ -102,7 +102,7 @@ def rank_history_job(
     Returns ``(title, round, rank)`` over all stored rounds.
     """
     spark = corpus.sparkSession
-    seeded = checkpoint(R.seed_link_graph(corpus).select("title", "rank", "links"))
+    seeded = R.seeded_state(corpus)
     pages = checkpoint(seeded.groupBy("title").agg(F.max("links").alias("links")))
 
     def store(k: int, ranks: DataFrame) -> DataFrame:
@@ -132,20 +132,18 @@ def resume_ranking_job(
     ``work_dir/round=<k>`` so a new stop can resume from there; the final
     ranks are written as sorted text to ``output_dir``.
     """
-    state = clean_state(read_state(spark, state_path))
+    state = checkpoint(clean_state(read_state(spark, state_path)))
     done = state.agg(F.max("rounds_done").alias("d")).first()["d"] or 0
     remaining = total_rounds - int(done)
     if remaining <= 0:
         ranks = state.select("title", "rank")
     else:
-        pages = checkpoint(state.select("title", "links"))
-
         def store(k: int, ranks: DataFrame) -> DataFrame:
             path = os.path.join(work_dir, f"round={done + k}")
-            write_state(final_state(ranks, pages, done + k), path)
+            write_state(final_state(ranks, state, done + k), path)
             return read_state(spark, path).select("title", "rank")
 
-        ranks = R.pagerank(state.select("title", "rank", "links"), remaining, damping, store)
+        ranks = R.pagerank(state, remaining, damping, store)
     write_ranks(ranks, output_dir)
     return split_rank_line(spark.read.option("lineSep", "\n").text(output_dir))
 

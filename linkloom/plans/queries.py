@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from linkloom.operators import approx, corpus as C, edits as E, graph as G, rank as R
 from linkloom.operators import reports, spam, state_checks, walks
 from linkloom.operators.ordering import with_positions
+from linkloom.operators.rank_changes import rank_changes
+from linkloom.operators.redirects import rank_with_redirects
+from linkloom.operators.rings import link_spam_rings as spam_rings
 from linkloom.plans import jobs
-from linkloom.session import scratch_path
+from linkloom.session import scratch_path, write_and_read
 from linkloom.sources.corpus import read_table
 from linkloom.sources.state import clean_state
 from linkloom.streaming import edits as S
@@ -33,6 +36,15 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.unique_pages(C.link_graph(_wiki(spark, tables_dir)))
 
 
+def _page_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages as a stored table, for reports that join them by link target.
+
+    The corpus is parsed once, and adaptive execution can split the links of a
+    hub page, since neither side of such a join is partitioned beforehand.
+    """
+    return write_and_read(_pages(spark, tables_dir), scratch_path(spark, "pages"))
+
+
 def _ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rank_corpus(_wiki(spark, tables_dir))
 
@@ -168,6 +180,10 @@ def incoming_rank(spark, tables_dir):
     return R.sum_contributions(R.rank_contributions(clean_state(_saved(spark, tables_dir))))
 
 
+def redirect_resolution(spark, tables_dir):
+    return rank_with_redirects(_wiki(spark, tables_dir))
+
+
 def rank_until_converged(spark, tables_dir):
     return R.rank_until_converged(_wiki(spark, tables_dir))
 
@@ -198,7 +214,7 @@ def normalized_ranks(spark, tables_dir):
 
 
 def best_outlink(spark, tables_dir):
-    return reports.best_outlink(_pages(spark, tables_dir), _ranks(spark, tables_dir))
+    return reports.best_outlink(_page_table(spark, tables_dir), _ranks(spark, tables_dir))
 
 
 def rank_convergence(spark, tables_dir):
@@ -222,11 +238,11 @@ def random_walk_rank(spark, tables_dir):
 
 
 def textbook_rank(spark, tables_dir):
-    return G.textbook_rank(_pages(spark, tables_dir))
+    return G.textbook_rank(_page_table(spark, tables_dir))
 
 
 def topic_rank(spark, tables_dir):
-    return G.topic_rank(_pages(spark, tables_dir), read_table(spark, tables_dir, "topic_portals"))
+    return G.topic_rank(_page_table(spark, tables_dir), read_table(spark, tables_dir, "topic_portals"))
 
 
 # -- graph reports ---------------------------------------------------------
@@ -234,20 +250,20 @@ def topic_rank(spark, tables_dir):
 
 def link_edges(spark, tables_dir):
     path = scratch_path(spark, "link_edges")
-    G.link_edges(_pages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    G.link_edges(_page_table(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def in_degrees(spark, tables_dir):
-    return G.in_degrees(_pages(spark, tables_dir))
+    return G.in_degrees(_page_table(spark, tables_dir))
 
 
 def wanted_pages(spark, tables_dir):
-    return G.wanted_pages(_pages(spark, tables_dir))
+    return G.wanted_pages(_page_table(spark, tables_dir))
 
 
 def orphan_pages(spark, tables_dir):
-    return G.orphan_pages(_pages(spark, tables_dir))
+    return G.orphan_pages(_page_table(spark, tables_dir))
 
 
 def dead_end_pages(spark, tables_dir):
@@ -259,7 +275,7 @@ def self_linking_pages(spark, tables_dir):
 
 
 def reciprocal_links(spark, tables_dir):
-    return G.reciprocal_links(_pages(spark, tables_dir))
+    return G.reciprocal_links(_page_table(spark, tables_dir))
 
 
 def out_degree_histogram(spark, tables_dir):
@@ -267,7 +283,7 @@ def out_degree_histogram(spark, tables_dir):
 
 
 def case_mismatched_links(spark, tables_dir):
-    return G.case_mismatched_links(_pages(spark, tables_dir))
+    return G.case_mismatched_links(_page_table(spark, tables_dir))
 
 
 def anchor_text_index(spark, tables_dir):
@@ -287,23 +303,23 @@ def anchor_text_index(spark, tables_dir):
 
 
 def hits_scores(spark, tables_dir):
-    return G.hits_scores(_pages(spark, tables_dir))
+    return G.hits_scores(_page_table(spark, tables_dir))
 
 
 def weak_components(spark, tables_dir):
-    return G.weak_components(_pages(spark, tables_dir))
+    return G.weak_components(_page_table(spark, tables_dir))
 
 
 def strong_components(spark, tables_dir):
-    return G.strong_components(_pages(spark, tables_dir))
+    return G.strong_components(_page_table(spark, tables_dir))
 
 
 def seed_reach(spark, tables_dir):
-    return G.seed_reach(_pages(spark, tables_dir), read_table(spark, tables_dir, "topic_portals"))
+    return G.seed_reach(_page_table(spark, tables_dir), read_table(spark, tables_dir, "topic_portals"))
 
 
 def two_hop_reach(spark, tables_dir):
-    return G.two_hop_reach(_pages(spark, tables_dir))
+    return G.two_hop_reach(_page_table(spark, tables_dir))
 
 
 def approx_distinct_targets(spark, tables_dir):
@@ -346,6 +362,10 @@ def spam_classifier(spark, tables_dir):
     return result.scores
 
 
+def link_spam_rings(spark, tables_dir):
+    return spam_rings(_page_table(spark, tables_dir))
+
+
 # -- edit feed -------------------------------------------------------------
 
 
@@ -391,9 +411,14 @@ def merge_edits_into_corpus(spark, tables_dir):
 
 def rerank_after_edits(spark, tables_dir):
     merged = E.merged_corpus(_wiki(spark, tables_dir), E.valid_edits(_edits(spark, tables_dir)))
+    merged = write_and_read(merged, scratch_path(spark, "edited_corpus"))
     return jobs.rank_lines_job(merged, scratch_path(spark, "rerank_after_edits"))
 
 
+def page_rank_changes_after_edits(spark, tables_dir):
+    return rank_changes(_wiki(spark, tables_dir), E.valid_edits(_edits(spark, tables_dir)))
+
+
 def late_edits_by_day(spark, tables_dir):
     return E.late_edits_by_day(_edits(spark, tables_dir))
 
