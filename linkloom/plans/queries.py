@@ -21,6 +21,7 @@ from linkloom.operators.ordering import with_positions
 from linkloom.operators.rank_changes import rank_changes
 from linkloom.operators.redirects import rank_with_redirects
 from linkloom.operators.rings import link_spam_rings as spam_rings
+from linkloom.operators.search import build_search_index
 from linkloom.plans import jobs
 from linkloom.session import scratch_path, write_and_read
 from linkloom.sources.corpus import read_table
@@ -122,6 +123,12 @@ def corpus_profile(spark, tables_dir):
     return C.corpus_profile(_wiki(spark, tables_dir))
 
 
+def search_index(spark, tables_dir):
+    return build_search_index(
+        _wiki(spark, tables_dir), _ranks(spark, tables_dir), scratch_path(spark, "search_index")
+    )
+
+
 def seed_link_graph(spark, tables_dir):
     return jobs.seed_graph_job(_wiki(spark, tables_dir), scratch_path(spark, "seed_link_graph"))
 
