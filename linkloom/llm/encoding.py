@@ -34,6 +34,7 @@ class WordEncoder:
         alone, led = self._ids(["a", " a"])
         self._drops_space = alone == led
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def id_bytes(self, *more: int) -> int:
         """Bytes that hold any id of the vocabulary and ``more``: 2 or 4."""
@@ -62,16 +63,25 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """One array of unsigned 32-bit ids per text."""
-        known = self._known
         for text in texts:
             words = self._words(text)
-            new = list({w for w in words if w not in known})
+            new = set(words).difference(self._known)
             if new:
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                known.update(zip(new, self._ids([self._spelled(w) for w in new]), strict=True))
-            yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+                self._learn(new, words)
+            yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
+
+    def _learn(self, new: set[str], words: list[str]) -> None:
+        """Remember the new words of a text.
+
+        When half of the memory is full it becomes the older half, and the half
+        before it is forgotten, but for the words that came up again since.
+        """
+        if len(self._known) + len(new) > REMEMBERED_WORDS // 2:
+            self._older, self._known = self._known, {}
+            new = set(words)
+        self._known.update((w, self._older[w]) for w in new if w in self._older)
+        unseen = list(new.difference(self._known))
+        self._known.update(zip(unseen, self._ids(list(map(self._spelled, unseen))), strict=True))
 
 
 @lru_cache(maxsize=2)
