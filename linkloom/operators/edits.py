@@ -44,11 +44,6 @@ def valid_edits(edits: DataFrame) -> DataFrame:
     return distinct_edits(edits.select(*EDIT_COLUMNS)).where(is_valid_edit())
 
 
-def invalid_edits(edits: DataFrame) -> DataFrame:
-    """Malformed edits, once each, for the quarantine."""
-    return distinct_edits(edits).where(~is_valid_edit())
-
-
 def latest_edits(valid: DataFrame) -> DataFrame:
     """Per title: its latest valid edit by ``(edit_ts, edit_id)`` and the count.
 
@@ -68,13 +63,6 @@ def latest_edits(valid: DataFrame) -> DataFrame:
     )
 
 
-def current_versions(valid: DataFrame) -> DataFrame:
-    """Latest version of every edited page that is not deleted."""
-    return latest_edits(valid).where(F.col("action") != "delete").select(
-        "title", "edit_id", "edit_ts", "line", "edits"
-    )
-
-
 def corpus_table(corpus: DataFrame) -> DataFrame:
     """Page lines of a corpus in the stored form ``(title, line, line_id, edit_id)``.
 
@@ -86,29 +74,33 @@ def corpus_table(corpus: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_table(table: DataFrame, valid: DataFrame) -> DataFrame:
-    """A stored corpus table after applying each edited title's latest edit.
+def new_versions(valid: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each edited title's latest edit as a table row, unless it was the last one merged.
 
-    Titles with valid edits lose all their rows and, unless the latest edit
-    is a delete, gain one row with the edit's line and ``edit_id``.  Rows of
-    other titles stay as they are.  Applying the same edits to the result
-    gives the result again.
+    ``merged`` holds the rows of earlier merges, with their number in ``merge``.
+    The line of a deleted page is NULL.
     """
-    latest = latest_edits(valid)
-    kept = table.join(latest.select("title"), "title", "left_anti")
-    added = latest.where(F.col("action") != "delete").select(
-        "title", "line", F.lit(None).cast("bigint").alias("line_id"), "edit_id"
+    known = merged.groupBy("title").agg(F.max_by("edit_id", "merge").alias("known_id"))
+    latest = latest_edits(valid).join(known, "title", "left")
+    return latest.where(~F.col("edit_id").eqNullSafe(F.col("known_id"))).select(
+        "title",
+        F.when(F.col("action") != "delete", F.col("line")).alias("line"),
+        F.lit(None).cast("bigint").alias("line_id"),
+        "edit_id",
     )
-    return kept.select("title", "line", "line_id", "edit_id").unionByName(added)
 
 
-def merge_edits(corpus: DataFrame, valid: DataFrame) -> DataFrame:
-    """Page lines after applying each edited title's latest edit.
+def with_merges(table: DataFrame, merged: DataFrame) -> DataFrame:
+    """A stored corpus table with the rows of all merges in place.
 
-    Returns ``(title, line, line_id, edit_id)``; the id of the other source is
-    NULL.
+    Titles in ``merged`` lose their rows in ``table`` and, unless deleted,
+    have the one row of their last merge.  Rows of other titles stay.
     """
-    return merge_into_table(corpus_table(corpus), valid)
+    columns = ["title", "line", "line_id", "edit_id"]
+    kept = table.join(merged.select("title"), "title", "left_anti")
+    last = merged.groupBy("title").agg(F.max(F.struct("merge", *columns)).alias("last"))
+    added = last.select("last.*").where(F.col("line").isNotNull())
+    return kept.select(*columns).unionByName(added.select(*columns))
 
 
 def page_lines_with_text(corpus: DataFrame) -> DataFrame:
@@ -220,41 +212,47 @@ def top_edited_pages_daily(valid: DataFrame, k: int = 5, salts: int = 16) -> Dat
     ).where(F.col("position") <= k).select("day", "position", "title", "edits")
 
 
-#: The longest pause inside a session: one microsecond short of thirty minutes.
-LONGEST_PAUSE = "29 minutes 59 seconds 999 milliseconds 999 microseconds"
-
+def editor_sessions(
+    edits: DataFrame, pause_minutes: int = 30, block_rows: int = 100_000
+) -> DataFrame:
+    """Each editor's sessions: edits split where a pause lasts ``pause_minutes`` or more.
 
-def editor_sessions(valid: DataFrame, longest_pause: str = LONGEST_PAUSE) -> DataFrame:
-    """Each editor's sessions: edits split where a pause exceeds ``longest_pause``."""
-    named = valid.where(F.col("editor_id").isNotNull())
+    Edits are numbered by editor and time and cut into blocks of equal size, so
+    an editor with a fifth of all edits is spread over many tasks.  A block
+    starts from the last edit and the session count of the blocks before it.
+    """
+    timed = edits.where("editor_id IS NOT NULL AND edit_ts IS NOT NULL")
+    order = [F.asc(c) for c in ("editor_id", "edit_ts", "edit_id")]
+    placed = with_positions(timed.select("editor_id", "edit_ts", "edit_id", "title"), order, "place")
+    placed = placed.withColumn("block", F.floor(F.col("place") / block_rows))
+    edit = F.struct("editor_id", "edit_ts")
+    ends = placed.groupBy((F.col("block") + 1).alias("block")).agg(
+        F.max_by(edit, "place").alias("end_before")
+    )
+    inside = Window.partitionBy("block").orderBy("place")
+    previous = F.coalesce(F.lag(edit).over(inside), F.col("end_before"))
+    pause = F.unix_micros("edit_ts") - F.unix_micros("previous.edit_ts")
+    goes_on = (F.col("previous.editor_id") == F.col("editor_id")) & (
+        pause < pause_minutes * 60_000_000
+    )
+    marked = (
+        placed.join(ends, "block", "left")
+        .withColumn("previous", previous)
+        .withColumn("starts", F.when(goes_on, 0).otherwise(1))
+        .withColumn("nth", F.sum("starts").over(inside))
+    )
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = marked.groupBy("block").agg(F.sum("starts").alias("n")).select(
+        "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")
+    )
     return (
-        named.groupBy("editor_id", F.session_window("edit_ts", longest_pause).alias("s"))
+        marked.join(counts, "block")
+        .groupBy("editor_id", (F.col("base") + F.col("nth")).alias("session"))
         .agg(
             F.min("edit_ts").alias("session_start"),
             F.max("edit_ts").alias("session_end"),
             F.count(F.lit(1)).alias("edits"),
             F.count_distinct("title").alias("pages"),
         )
-        .select("editor_id", "session_start", "session_end", "edits", "pages")
-    )
-
-
-def edits_per_hour(valid: DataFrame) -> DataFrame:
-    """Valid edits, pages, editors and deletes per hour of event time."""
-    return (
-        valid.groupBy(F.window("edit_ts", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("edits"),
-            F.count_distinct("title").alias("pages"),
-            F.count_distinct("editor_id").alias("editors"),
-            F.sum(F.when(F.col("action") == "delete", 1).otherwise(0)).cast("bigint").alias("deletes"),
-        )
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "edits",
-            "pages",
-            "editors",
-            "deletes",
-        )
+        .drop("session")
     )

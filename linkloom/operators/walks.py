@@ -9,54 +9,36 @@ there is lost.  With ``V(p)`` the visits to ``p`` summed over all walkers,
 ``r(p) = (1 - d) + d * sum r(q) / out_degree(q)``, the rank rule run to
 convergence.
 
-Walkers are not tracked one by one: the state is the number of walkers at
-each title, and each step splits those counts with binomial and
-multinomial draws inside Arrow batches.  Steps continue until no walker is
-left; the walker population shrinks geometrically.
+The state is the number of walkers at each title.  What a walker does is read
+from a seeded hash of title, walker and step, so equal seeds give equal
+results.  Steps continue until no walker is left; the walker population
+shrinks geometrically.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom import DAMPING
 from linkloom.functions.markup import out_degree_of
 from linkloom.session import checkpoint
 
-_STEP_SCHEMA = "dst string, n long"
+#: Walkers of one title that are moved together; a hub's walkers fill many such groups.
+GROUP = 10_000
+_PARTS = 1_000_000
+
 
+def _targets(damping: float, seed: int, step: int) -> Column:
+    """Where each walker of a group goes: a link of its page, or null if it stops."""
 
-def _stepper(damping: float, seed: int, step: int):
-    def move(batches):
-        for pdf in batches:
-            out_dst, out_n = [], []
-            for title, n, links, deg in zip(pdf["title"], pdf["n"], pdf["links"], pdf["deg"]):
-                if deg <= 0 or n <= 0:
-                    continue
-                digest = hashlib.blake2b(f"{seed}|{step}|{title}".encode(), digest_size=8)
-                rng = np.random.default_rng(int.from_bytes(digest.digest(), "little"))
-                going = rng.binomial(int(n), damping)
-                if going == 0:
-                    continue
-                slots = rng.multinomial(going, np.full(int(deg), 1.0 / deg))
-                for target, k in zip(links[: int(deg)], slots):
-                    if k > 0 and target != "":
-                        out_dst.append(target)
-                        out_n.append(int(k))
-            if out_dst:
-                yield pd.DataFrame(
-                    {
-                        "dst": pd.Series(out_dst, dtype="object"),
-                        "n": np.asarray(out_n, dtype="int64"),
-                    }
-                )
+    def target(walker: Column) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64("title", walker, F.lit(seed), F.lit(step)), 1)
+        slot = (F.floor(draw / _PARTS) % F.col("deg")).cast("int")
+        return F.when(draw % _PARTS < int(damping * _PARTS), F.get("links", slot))
 
-    return move
+    first = F.col("group") * GROUP
+    return F.transform(F.sequence(first, F.least(first + GROUP, F.col("n")) - 1), target)
 
 
 def random_walk_rank(
@@ -75,16 +57,18 @@ def random_walk_rank(
     step = 0
     while True:
         step += 1
+        groups = F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / GROUP))
         moved = (
-            walkers.join(graph, "title")
-            .select("title", "n", "links", "deg")
-            .mapInPandas(_stepper(damping, seed, step), _STEP_SCHEMA)
-            .join(titles.withColumnRenamed("title", "dst"), "dst", "left_semi")
-            .groupBy(F.col("dst").alias("title"))
-            .agg(F.sum("n").alias("n"))
+            walkers.join(graph.where("deg > 0"), "title")
+            .select("title", "n", "links", "deg", F.explode(groups).alias("group"))
+            .select(F.explode(_targets(damping, seed, step)).alias("title"))
+            .where("title <> ''")
+            .groupBy("title")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(titles, "title", "left_semi")
         )
         walkers = checkpoint(moved, "title", partitions=n_parts)
-        if walkers.limit(1).count() == 0:
+        if walkers.isEmpty():
             break
         visits = visits.unionByName(walkers)
         if step % 8 == 0:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from linkloom import DAMPING, ROUNDS
 from linkloom.operators import rank as R
 from linkloom.operators.corpus import link_graph, page_count, rejected_lines, unique_pages
-from linkloom.operators.edits import corpus_table, merge_into_table, valid_edits
+from linkloom.operators.edits import corpus_table, new_versions, valid_edits, with_merges
 from linkloom.session import checkpoint
-from linkloom.sources.corpus import read_corpus
+from linkloom.sources.corpus import read_corpus, read_page_dumps
 from linkloom.sources.state import (
     STATE_SCHEMA,
     clean_state,
@@ -148,23 +148,43 @@ def resume_ranking_job(
     return split_rank_line(spark.read.option("lineSep", "\n").text(output_dir))
 
 
+def flatten_dumps_job(
+    spark: SparkSession, input_paths: str | list[str], output_dir: str
+) -> DataFrame:
+    """Write the pages of XML dumps as a text corpus with one page per line."""
+    pages = read_page_dumps(spark, input_paths)
+    pages.write.mode("overwrite").option("lineSep", "\n").text(output_dir)
+    return read_corpus(spark, output_dir)
+
+
 def store_corpus_table(corpus: DataFrame, table: str) -> DataFrame:
-    """Store the corpus page lines as a table ``(title, line, line_id, edit_id)``."""
-    corpus_table(corpus).write.mode("overwrite").parquet(table)
-    return corpus.sparkSession.read.parquet(table)
+    """Store the corpus page lines as a table that edits can be merged into.
+
+    The folder ``merge=0`` holds the corpus.  Every later merge adds a folder.
+    """
+    corpus_table(corpus).write.mode("overwrite").parquet(os.path.join(table, "merge=0"))
+    return read_corpus_table(corpus.sparkSession, table)
+
+
+def read_corpus_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored corpus after all merges: ``(title, line, line_id, edit_id)``."""
+    rows = spark.read.parquet(table)
+    return with_merges(rows.where("merge = 0"), rows.where("merge > 0"))
 
 
 def merge_edits_job(spark: SparkSession, table: str, edits: DataFrame) -> DataFrame:
-    """Merge the valid edits into the stored corpus table at ``table`` in place.
+    """Merge the valid edits into the stored corpus table at ``table``.
 
-    The merged rows are computed from the table's current contents and
-    checkpointed to the shared folder first, so the table can then be
-    replaced without reading from the files being overwritten.  Rerunning
-    with the same edits leaves the table as it is.
+    Only the edited titles are written, one row each; readers put them in
+    place of the title's older rows.  The corpus itself is never rewritten, so
+    the table can be read at any time.  Rerunning with the same edits adds no
+    rows, and completes a merge that was cut short.
     """
-    merged = checkpoint(merge_into_table(spark.read.parquet(table), valid_edits(edits)))
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    rows = spark.read.parquet(table)
+    last = rows.agg(F.max("merge")).first()[0] or 0
+    changed = new_versions(valid_edits(edits), rows.where("merge > 0"))
+    changed.write.parquet(os.path.join(table, f"merge={last + 1}"))
+    return read_corpus_table(spark, table)
 
 
 def write_rank_text_job(ranks: DataFrame, output_dir: str, single_file: bool = False) -> DataFrame:

@@ -14,8 +14,8 @@ Sinks:
   mode.  Each micro-batch writes the rows that changed into its own folder
   (``batch=<id>``, overwritten if the batch is replayed), and readers take,
   per key, the row of the highest batch: a merge-on-read table.
-* ``editor sessions``: session windows can merge when a late edit bridges
-  a gap, so the whole result is rewritten per batch (complete mode).
+* ``editor sessions``: edits are appended once each; sessions are formed on
+  reading, since a late edit can bridge the gap between two.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.operators.edits import EDIT_COLUMNS, LONGEST_PAUSE, is_valid_edit, utc_day
+from linkloom.operators.edits import EDIT_COLUMNS, is_valid_edit, utc_day
+from linkloom.operators.edits import editor_sessions as sessions_of
 
 EDIT_SCHEMA = T.StructType(
     [
@@ -41,6 +42,10 @@ EDIT_SCHEMA = T.StructType(
     ]
 )
 
+SESSION_EDITS = T.StructType(
+    [EDIT_SCHEMA[name] for name in ("edit_id", "editor_id", "edit_ts", "title")]
+)
+
 
 def watch_path(path: str) -> str:
     """A path the file stream source can watch.
@@ -149,21 +154,21 @@ def read_latest_versions(spark: SparkSession, table: str) -> DataFrame:
 def edits_per_hour(stream: DataFrame, table: str, checkpoint: str, available_now=True):
     """Hourly counts of valid edits in event time, late edits included.
 
-    Distinct pages and editors are kept as per-window sets in the state,
-    which is bounded by the titles and editors active in one hour.
+    The state is one small row for each hour, title and editor, however busy
+    an hour is; reading the table adds them up.
     """
-    hourly = _valid_once(stream).groupBy(F.window("edit_ts", "1 hour").alias("w")).agg(
+    activity = _valid_once(stream).groupBy(
+        F.window("edit_ts", "1 hour").alias("w"), "title", "editor_id"
+    ).agg(
         F.count(F.lit(1)).alias("edits"),
-        F.collect_set("title").alias("titles"),
-        F.collect_set("editor_id").alias("editor_ids"),
         F.sum(F.when(F.col("action") == "delete", 1).otherwise(0)).cast("bigint").alias("deletes"),
     )
-    out = hourly.select(
+    out = activity.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
+        "title",
+        "editor_id",
         "edits",
-        F.size("titles").cast("bigint").alias("pages"),
-        F.size("editor_ids").cast("bigint").alias("editors"),
         "deletes",
     )
     return _run(
@@ -174,45 +179,38 @@ def edits_per_hour(stream: DataFrame, table: str, checkpoint: str, available_now
 
 
 def read_edits_per_hour(spark: SparkSession, table: str) -> DataFrame:
-    return _merge_on_read(spark, table, ["window_start"])
+    """Per hour: edits, pages, editors and deletes, as of the last finished batch."""
+    hour = ["window_start", "window_end"]
+    current = (
+        spark.read.parquet(table)
+        .groupBy(*hour, "title", "editor_id")
+        .agg(F.max(F.struct("batch", "edits", "deletes")).alias("now"))
+    )
+    return current.groupBy(*hour).agg(
+        F.sum("now.edits").alias("edits"),
+        F.count_distinct("title").alias("pages"),
+        F.count_distinct("editor_id").alias("editors"),
+        F.sum("now.deletes").alias("deletes"),
+    )
 
 
 def editor_sessions(stream: DataFrame, table: str, checkpoint: str, available_now=True):
-    """Each editor's sessions, split by pauses of thirty minutes or more."""
-    sessions = (
-        _valid_once(stream)
-        .where(F.col("editor_id").isNotNull())
-        .groupBy("editor_id", F.session_window("edit_ts", LONGEST_PAUSE).alias("s"))
-        .agg(
-            F.min("edit_ts").alias("session_start"),
-            F.max("edit_ts").alias("session_end"),
-            F.count(F.lit(1)).alias("edits"),
-            F.collect_set("title").alias("titles"),
-        )
-        .select(
-            "editor_id",
-            "session_start",
-            "session_end",
-            "edits",
-            F.size("titles").cast("bigint").alias("pages"),
-        )
-    )
-
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}"))
+    """Append the edits that sessions are made of to ``table``, each edit once.
 
+    A late edit can join two sessions, so sessions are formed when the table
+    is read, not rewritten for every batch.
+    """
+    named = _valid_once(stream).where(F.col("editor_id").isNotNull())
     return _run(
-        sessions.writeStream.outputMode("complete").foreachBatch(overwrite),
+        named.select(*SESSION_EDITS.names).writeStream.format("parquet").option("path", table),
         checkpoint,
         available_now,
     )
 
 
 def read_editor_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """The complete result written by the latest batch."""
-    rows = spark.read.parquet(table)
-    last = rows.agg(F.max("batch").alias("batch"))
-    return rows.join(F.broadcast(last), "batch").drop("batch")
+    """Each editor's sessions, split by pauses of thirty minutes or more."""
+    return sessions_of(spark.read.schema(SESSION_EDITS).parquet(table))
 
 
 __all__ = [
