@@ -7,12 +7,14 @@ how many pages link to it, and how often its title repeats.  A logistic
 regression from Spark ML is trained on four fifths of the labelled titles;
 the remaining fifth of each label (every fifth title by a hash of title and seed, so the same
 inputs and seed give the same split and scores) measures the area under
-the ROC curve.
+the ROC curve.  A fifth of few labels says little, so the area is also measured
+over all labels, each scored by a model trained on the other four fifths.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -37,6 +39,8 @@ FEATURES = [
     "log_text_len",
     "empty_share",
 ]
+#: Equal parts of the labels; each is held out once.
+FOLDS = 5
 
 
 def review_labels(reviews: DataFrame) -> DataFrame:
@@ -97,20 +101,22 @@ def page_features(pages: DataFrame, text_len: DataFrame | None = None) -> DataFr
 class SpamModel:
     model: PipelineModel
     holdout_auc: float
+    pooled_auc: float
     scores: DataFrame
 
 
 def train_spam_classifier(
     features: DataFrame, labels: DataFrame, seed: int = 42, model_path: str | None = None
 ) -> SpamModel:
-    """Train on four fifths of each label, report the held-out ROC area,
-    store the model and score every title.  Features are computed once."""
+    """Train on four fifths of each label, measure the ROC areas and score every title.
+
+    With ``model_path``, the model is stored there and the areas in a table
+    beside it, ``<model_path>-areas``.
+    """
     features = checkpoint(features)
     order = [F.col("label"), F.xxhash64(F.col("title"), F.lit(seed)), F.col("title")]
-    labelled = with_positions(features.join(labels, "title"), order)
-    fold = F.col("position") % 5
-    train = labelled.where(fold != 0)
-    held = labelled.where(fold == 0)
+    labelled = checkpoint(with_positions(features.join(labels, "title"), order))
+    fold = F.col("position") % FOLDS
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -118,13 +124,22 @@ def train_spam_classifier(
             LogisticRegression(maxIter=100, regParam=0.01, labelCol="label"),
         ]
     )
-    model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-        model.transform(held)
-    )
+    models = [pipeline.fit(labelled.where(fold != k)) for k in range(FOLDS)]
+    held = [
+        m.transform(labelled.where(fold == k)).select(
+            "label", vector_to_array("probability")[1].alias("score")
+        )
+        for k, m in enumerate(models)
+    ]
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate
+    model, auc, pooled = models[0], area(held[0]), area(reduce(DataFrame.unionByName, held))
     if model_path:
         model.write().overwrite().save(model_path)
+        areas = features.sparkSession.createDataFrame(
+            [(auc, pooled)], "holdout_auc double, pooled_auc double"
+        )
+        areas.write.mode("overwrite").parquet(f"{model_path}-areas")
     scored = model.transform(features).select(
         "title", vector_to_array("probability")[1].alias("spam_score")
     )
-    return SpamModel(model, float(auc), scored)
+    return SpamModel(model, auc, pooled, scored)

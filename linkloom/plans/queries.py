@@ -353,7 +353,8 @@ def state_vs_corpus(spark, tables_dir):
 # -- spam ------------------------------------------------------------------
 
 
-def spam_classifier(spark, tables_dir):
+def spam_model(spark: SparkSession, tables_dir: str) -> spam.SpamModel:
+    """The stored spam model with its held-out ROC areas and the scores of all pages."""
     wiki = _wiki(spark, tables_dir)
     pages = C.unique_pages(C.link_graph(wiki))
     text_len = (
@@ -363,10 +364,13 @@ def spam_classifier(spark, tables_dir):
     )
     features = spam.page_features(pages, text_len)
     labels = spam.review_labels(read_table(spark, tables_dir, "page_reviews"))
-    result = spam.train_spam_classifier(
+    return spam.train_spam_classifier(
         features, labels, model_path=scratch_path(spark, "spam_model")
     )
-    return result.scores
+
+
+def spam_classifier(spark, tables_dir):
+    return spam_model(spark, tables_dir).scores
 
 
 def link_spam_rings(spark, tables_dir):

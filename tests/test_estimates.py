@@ -3,11 +3,13 @@ walk estimate against the rank rule's fixed point."""
 
 from __future__ import annotations
 
+import os
 import random
 
 import brute
 from linkloom.operators import spam, walks
 from linkloom.operators.spam import FEATURES
+from linkloom.plans import queries as Q
 
 
 def test_spam_scorer_learns_a_clear_signal(spark):
@@ -32,6 +34,12 @@ def test_spam_scorer_learns_a_clear_signal(spark):
     assert all(0.0 <= r["spam_score"] <= 1.0 for r in scores)
 
 
+def test_spam_scorer_on_reviewed_pages(spark, data_root):
+    result = Q.spam_model(spark, os.path.join(data_root, "sf0.1"))
+    assert result.holdout_auc >= 0.8
+    assert result.pooled_auc >= 0.8
+
+
 def test_random_walks_approach_the_fixed_point(spark):
     # Made-up graph: a cycle with a hub, a dangling page and a lost link.
     pages = {
