@@ -223,15 +223,20 @@ def remove_repeats(
         .select("doc_id", _bytes(F.col("text")).alias("data"), "again", "stands", "open"), "touched")
 
     def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Hashes of the passages not yet decided (start >= 0), and of those they may equal."""
+        """Hashes of the passages not yet decided (start >= 0), and of those they may equal.
+
+        A passage known to repeat here may be undecided elsewhere, where other
+        suffixes are sampled; so it is given too if it runs through an open suffix.
+        """
         for frame in frames:
             for row in frame.itertuples():
                 size, hasher = len(row.data), Hasher(bytes(row.data))
                 stands = _starts(row.stands, size, length, prefix)
                 known = stands | _starts(row.again, size, length, prefix)
+                open_starts = _starts(row.open, size, length, prefix)
                 for open_, start in (
-                    (True, np.flatnonzero(_starts(row.open, size, length, prefix) & ~known)),
-                    (False, np.flatnonzero(stands)),
+                    (True, np.flatnonzero(open_starts & ~known)),
+                    (False, np.flatnonzero(stands | (open_starts & known))),
                 ):
                     yield pd.DataFrame(
                         {"doc_id": row.doc_id, "start": start if open_ else -1,

@@ -63,24 +63,38 @@ def test_components_join_long_chains(spark):
     assert got == {i: 0 for i in range(1, 41)} | {101: 100, 103: 100}
 
 
-def test_repeats_are_removed_to_the_byte(spark):
-    shared = " ".join(made_up_words(3, 40))
-    texts = [f"start {shared} end", f"é {shared}", shared[:90], "x" * 300, None, "", shared[20:160]]
-    length, counts = 80, {}
+def without_repeats(texts: list[str | None], length: int) -> dict[int, bytes]:
+    counts, want = {}, {}
     data = [(t or "").encode() for t in texts]
     for own in data:
         for i in range(len(own) - length + 1):
             counts[own[i : i + length]] = counts.get(own[i : i + length], 0) + 1
-    want = {}
     for i, own in enumerate(data):
         gone = bytearray(len(own))
         for s in range(len(own) - length + 1):
             if counts[own[s : s + length]] > 1:
                 gone[s : s + length] = b"\1" * length
         want[i] = bytes(b for b, g in zip(own, gone, strict=True) if not g)
+    return want
+
+
+def test_repeats_are_removed_to_the_byte(spark):
+    shared = " ".join(made_up_words(3, 40))
+    texts = [f"start {shared} end", f"é {shared}", shared[:90], "x" * 300, None, "", shared[20:160]]
     for batches in (1, 3):
-        found = remove_repeats(docs_of(spark, texts), length=length, prefix=30, batches=batches)
-        assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == want
+        found = remove_repeats(docs_of(spark, texts), length=80, prefix=30, batches=batches)
+        assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == without_repeats(texts, 80)
+
+
+def test_repeats_shared_to_different_lengths(spark):
+    texts = []
+    for seed in range(100, 140):
+        shared, *other = (" ".join(made_up_words(seed + k, 50)) for k in (0, 100, 200, 300))
+        part = shared[: 80 + seed % 33] if seed % 2 else shared[-80 - seed % 33 :]
+        texts += [other[0] + shared, other[1] + shared + other[0][:50],
+                  part + other[2] if seed % 2 else other[2] + part]
+    found = remove_repeats(docs_of(spark, texts), length=80, prefix=30)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found.collect()} == without_repeats(texts, 80)
 
 
 def test_edit_distance_and_pieces():
