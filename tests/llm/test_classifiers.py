@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from linkloom.llm.language import identify_languages
+from linkloom.llm.language import identify, identify_languages, train_language_model
 from linkloom.llm.quality import drop_low_quality, quality_scores
 from linkloom.llm.toxicity import toxicity_scores, train_toxicity
 
@@ -54,3 +54,15 @@ def test_language_of_held_out_documents(spark, data_root):
     assert sum(got[r["doc_id"]] == r["lang"] for r in held) >= 0.98 * len(held)
     nothing = identify_languages(odd, docs.limit(0)).collect()
     assert {r["lang_pred"] for r in nothing} == {"und"}
+
+
+def test_language_models_keep_every_sequence_at_any_size(spark, data_root):
+    docs, _ = tables(spark, data_root)
+    whole, *parts = (
+        {r["doc_id"]: (r["lang_pred"], round(r["cross_entropy"], 4))
+         for r in identify(docs, train_language_model(docs, values)).collect()}
+        for values in (10_000_000, 150_000, 9_000)
+    )
+    for part in parts:
+        assert part.keys() == whole.keys()
+        assert all(part[i][0] == whole[i][0] and abs(part[i][1] - whole[i][1]) < 0.001 for i in whole)
