@@ -6,7 +6,7 @@ A token folder holds, for each shard, three flat little-endian files:
   if the vocabulary fits, else unsigned 32-bit;
 - ``NAME.offsets``: signed 64-bit, where each document starts in the shard,
   and one last value for the end;
-- ``NAME.docs``: signed 64-bit document ids.
+- ``NAME.docs``: signed 64-bit document ids, ``NO_ID`` for documents without one.
 
 Shards follow each other in ascending ``doc_id`` order.  The manifest (one row
 per shard) gives the number of tokens before each shard, from prefix sums.
@@ -28,6 +28,8 @@ from linkloom.session import scratch_path, write_and_read
 
 SHARD = "shard int, name string, width int, n_docs long, n_tokens long"
 _WIDTHS = {2: "<u2", 4: "<u4"}
+#: Stands for a null document id in the files.
+NO_ID = -(1 << 63)
 
 
 def write_token_files(
@@ -72,8 +74,8 @@ def write_token_files(
             )
 
     ordered = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                    F.coalesce("text", F.lit("")).alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
     )
@@ -127,4 +129,4 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
     return manifest.repartition("shard").mapInPandas(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long"
-    )
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

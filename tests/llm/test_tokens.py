@@ -48,6 +48,15 @@ def test_token_files_round_trip(spark, tmp_path):
     assert sorted(map(tuple, read_token_files(manifest, folder).collect())) == want
 
 
+def test_token_files_hold_documents_without_an_id(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "one"), (4, "two"), (None, "one")], "doc_id long, text string")
+    folder = str(tmp_path / "tokens")
+    manifest = write_token_files(docs, folder, vocabulary("byte_bpe_50k.json"), 2)
+    rows = read_token_files(manifest, folder).orderBy("start").collect()
+    assert [r["doc_id"] for r in rows] == [None, None, 4]
+    assert rows[0]["ids_crc32"] == rows[1]["ids_crc32"] == checksum(whole_ids("byte_bpe_50k.json")[2])
+
+
 def test_every_token_is_packed_once(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     rows = pack(docs, vocabulary("word_bpe_49k.json"), 2, capacity=512).collect()
