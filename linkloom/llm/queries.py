@@ -11,6 +11,7 @@ from linkloom.llm.exact_dedup import exact_groups
 from linkloom.llm.language import identify_languages
 from linkloom.llm.leaks import find_leaks
 from linkloom.llm.near_duplicates import near_duplicates
+from linkloom.llm.near_vectors import near_vectors
 from linkloom.llm.packing import pack
 from linkloom.llm.quality import quality_scores
 from linkloom.llm.repeats import remove_repeats
@@ -102,3 +103,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), "kept_sha256",
     )
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9, and which one of each group stays."""
+    return near_vectors(table(spark, tables_dir, "embeddings")).select(
+        "vec_id", "n_links", "component_id",
+        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
+    )
