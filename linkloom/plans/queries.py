@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import approx, corpus as C, edits as E, graph as G, rank as R
 from linkloom.operators import reports, spam, state_checks, walks
+from linkloom.operators.misspelled import misspelled_links as misspelled
 from linkloom.operators.ordering import with_positions
 from linkloom.operators.rank_changes import rank_changes
 from linkloom.operators.redirects import rank_with_redirects
+from linkloom.operators.related import related_pages as most_related
 from linkloom.operators.rings import link_spam_rings as spam_rings
 from linkloom.operators.search import build_search_index
 from linkloom.plans import jobs
@@ -321,6 +323,14 @@ def strong_components(spark, tables_dir):
     return G.strong_components(_page_table(spark, tables_dir))
 
 
+def misspelled_links(spark, tables_dir):
+    return misspelled(_page_table(spark, tables_dir))
+
+
+def related_pages(spark, tables_dir):
+    return most_related(_page_table(spark, tables_dir))
+
+
 def seed_reach(spark, tables_dir):
     return G.seed_reach(_page_table(spark, tables_dir), read_table(spark, tables_dir, "topic_portals"))
 
