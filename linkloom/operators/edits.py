@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.markup import links_of, title_of
+from linkloom.functions.markup import links_of, namespace_of, title_of
 from linkloom.operators.corpus import one_per_line
 from linkloom.operators.ordering import with_positions
+from linkloom.session import scratch_path, write_and_read
 
 ACTIONS = ("create", "edit", "delete")
 EDIT_COLUMNS = ["edit_id", "title", "action", "edit_ts", "arrived_ts", "editor_id", "line"]
@@ -64,29 +65,31 @@ def latest_edits(valid: DataFrame) -> DataFrame:
 
 
 def corpus_table(corpus: DataFrame) -> DataFrame:
-    """Page lines of a corpus in the stored form ``(title, line, line_id, edit_id)``.
+    """Page lines of a corpus in the stored form ``(title, line, line_id, edit_id, edit_ts)``.
 
     Rows sharing a ``line_id`` appear once; lines that are not pages are left
-    out; ``edit_id`` is NULL because no edit has touched them yet.
+    out; the edit columns are NULL because no edit has touched them yet.
     """
     return one_per_line(page_lines_with_text(corpus)).select(
-        "title", "line", "line_id", F.lit(None).cast("bigint").alias("edit_id")
+        "title", "line", "line_id", F.lit(None).cast("bigint").alias("edit_id"),
+        F.lit(None).cast("timestamp").alias("edit_ts"),
     )
 
 
 def new_versions(valid: DataFrame, merged: DataFrame) -> DataFrame:
-    """Each edited title's latest edit as a table row, unless it was the last one merged.
+    """Each edited title's latest edit as a table row, if it is newer than the last one merged.
 
-    ``merged`` holds the rows of earlier merges, with their number in ``merge``.
-    The line of a deleted page is NULL.
+    ``merged`` holds the rows of earlier merges.  The line of a deleted page is NULL.
     """
-    known = merged.groupBy("title").agg(F.max_by("edit_id", "merge").alias("known_id"))
+    version = F.struct("edit_ts", "edit_id")
+    known = merged.groupBy("title").agg(F.max(version).alias("known"))
     latest = latest_edits(valid).join(known, "title", "left")
-    return latest.where(~F.col("edit_id").eqNullSafe(F.col("known_id"))).select(
+    return latest.where(F.col("known").isNull() | (version > F.col("known"))).select(
         "title",
         F.when(F.col("action") != "delete", F.col("line")).alias("line"),
         F.lit(None).cast("bigint").alias("line_id"),
         "edit_id",
+        "edit_ts",
     )
 
 
@@ -94,13 +97,15 @@ def with_merges(table: DataFrame, merged: DataFrame) -> DataFrame:
     """A stored corpus table with the rows of all merges in place.
 
     Titles in ``merged`` lose their rows in ``table`` and, unless deleted,
-    have the one row of their last merge.  Rows of other titles stay.
+    have the one row of their latest edit.  Rows of other titles stay.
     """
     columns = ["title", "line", "line_id", "edit_id"]
     kept = table.join(merged.select("title"), "title", "left_anti")
-    last = merged.groupBy("title").agg(F.max(F.struct("merge", *columns)).alias("last"))
-    added = last.select("last.*").where(F.col("line").isNotNull())
-    return kept.select(*columns).unionByName(added.select(*columns))
+    last = merged.groupBy("title").agg(F.max(F.struct("edit_ts", "edit_id", "line")).alias("last"))
+    added = last.where("last.line IS NOT NULL").select(
+        "title", "last.line", F.lit(None).cast("bigint").alias("line_id"), "last.edit_id"
+    )
+    return kept.select(*columns).unionByName(added)
 
 
 def page_lines_with_text(corpus: DataFrame) -> DataFrame:
@@ -212,47 +217,182 @@ def top_edited_pages_daily(valid: DataFrame, k: int = 5, salts: int = 16) -> Dat
     ).where(F.col("position") <= k).select("day", "position", "title", "edits")
 
 
-def editor_sessions(
-    edits: DataFrame, pause_minutes: int = 30, block_rows: int = 100_000
+def with_runs(
+    rows: DataFrame, keys: list[str], at: str, ties: list[str], pause_micros: int,
+    block_rows: int = 100_000,
 ) -> DataFrame:
-    """Each editor's sessions: edits split where a pause lasts ``pause_minutes`` or more.
+    """Number the runs of rows with equal ``keys`` that follow each other within a pause.
 
-    Edits are numbered by editor and time and cut into blocks of equal size, so
-    an editor with a fifth of all edits is spread over many tasks.  A block
-    starts from the last edit and the session count of the blocks before it.
+    A run ends where the next row comes ``pause_micros`` or more after it in ``at``.  Adds
+    ``previous`` (the row before it in its run, else NULL) and ``run``, whose
+    number is unique over all keys.
+
+    Rows are numbered by key and time and cut into blocks of equal size, so a key
+    with a fifth of all rows is spread over many tasks.  A block starts from the last
+    row and the run count of the blocks before it.
     """
-    timed = edits.where("editor_id IS NOT NULL AND edit_ts IS NOT NULL")
-    order = [F.asc(c) for c in ("editor_id", "edit_ts", "edit_id")]
-    placed = with_positions(timed.select("editor_id", "edit_ts", "edit_id", "title"), order, "place")
-    placed = placed.withColumn("block", F.floor(F.col("place") / block_rows))
-    edit = F.struct("editor_id", "edit_ts")
+    order = [F.asc(c) for c in (*keys, at, *ties)]
+    placed = with_positions(rows, order, "place").withColumn(
+        "block", F.floor(F.col("place") / block_rows)
+    )
+    row = F.struct(*rows.columns)
     ends = placed.groupBy((F.col("block") + 1).alias("block")).agg(
-        F.max_by(edit, "place").alias("end_before")
+        F.max_by(row, "place").alias("end_before")
     )
     inside = Window.partitionBy("block").orderBy("place")
-    previous = F.coalesce(F.lag(edit).over(inside), F.col("end_before"))
-    pause = F.unix_micros("edit_ts") - F.unix_micros("previous.edit_ts")
-    goes_on = (F.col("previous.editor_id") == F.col("editor_id")) & (
-        pause < pause_minutes * 60_000_000
-    )
+    goes_on = F.unix_micros(at) - F.unix_micros(f"before.{at}") < pause_micros
+    for key in keys:
+        goes_on &= F.col(f"before.{key}") == F.col(key)
     marked = (
         placed.join(ends, "block", "left")
-        .withColumn("previous", previous)
-        .withColumn("starts", F.when(goes_on, 0).otherwise(1))
+        .withColumn("before", F.coalesce(F.lag(row).over(inside), F.col("end_before")))
+        .withColumn("previous", F.when(goes_on, F.col("before")))
+        .withColumn("starts", F.col("previous").isNull().cast("int"))
         .withColumn("nth", F.sum("starts").over(inside))
     )
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     counts = marked.groupBy("block").agg(F.sum("starts").alias("n")).select(
         "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")
     )
+    return marked.join(counts, "block").select(
+        *rows.columns, "previous", (F.col("base") + F.col("nth")).alias("run")
+    )
+
+
+def editor_sessions(
+    edits: DataFrame, pause_minutes: int = 30, block_rows: int = 100_000
+) -> DataFrame:
+    """Each editor's sessions: edits split where a pause lasts ``pause_minutes`` or more."""
+    timed = edits.where("editor_id IS NOT NULL AND edit_ts IS NOT NULL").select(
+        "editor_id", "edit_ts", "edit_id", "title"
+    )
+    runs = with_runs(
+        timed, ["editor_id"], "edit_ts", ["edit_id"], pause_minutes * 60_000_000, block_rows
+    )
     return (
-        marked.join(counts, "block")
-        .groupBy("editor_id", (F.col("base") + F.col("nth")).alias("session"))
+        runs.groupBy("editor_id", "run")
         .agg(
             F.min("edit_ts").alias("session_start"),
             F.max("edit_ts").alias("session_end"),
             F.count(F.lit(1)).alias("edits"),
             F.count_distinct("title").alias("pages"),
         )
-        .drop("session")
+        .drop("run")
+    )
+
+
+def link_holdings(valid: DataFrame) -> DataFrame:
+    """Per valid edit, the distinct link targets that its page holds after it (none if deleted)."""
+    targets = F.array_distinct(F.filter(links_of("line"), lambda x: x != ""))
+    none = F.array().cast("array<string>")
+    return valid.select(
+        "edit_id", "title", "edit_ts", "editor_id",
+        F.when(F.col("action") == "delete", none).otherwise(targets).alias("targets"),
+    )
+
+
+def edit_wars(holdings: DataFrame, pause_days: int = 7, block_rows: int = 100_000) -> DataFrame:
+    """Links that different editors keep adding to a page and removing again.
+
+    ``holdings`` comes from :func:`link_holdings`.  An edit switches a target that either it or
+    the title's edit before it holds, but not both.  Switches of one target on one title
+    belong together while each comes less than ``pause_days`` after the one before.  They
+    are a war if at least two follow a switch of another editor; anonymous editors count as one.
+    Columns: title, target, war_start, war_end, switches, editors.
+    """
+    paired = previous_in_group(holdings, "title", ["edit_ts", "edit_id"])
+    switched = F.concat(
+        F.array_except("targets", "prev_targets"), F.array_except("prev_targets", "targets")
+    )
+    switches = paired.where("prev_edit_id IS NOT NULL").select(
+        "title", F.explode(switched).alias("target"), "edit_ts", "edit_id", "editor_id"
+    )
+    runs = with_runs(
+        switches, ["title", "target"], "edit_ts", ["edit_id"], pause_days * MICROS_PER_DAY, block_rows
+    )
+    answers = F.col("previous").isNotNull() & ~F.col("editor_id").eqNullSafe(
+        F.col("previous.editor_id")
+    )
+    return (
+        runs.groupBy("title", "target", "run")
+        .agg(
+            F.min("edit_ts").alias("war_start"),
+            F.max("edit_ts").alias("war_end"),
+            F.count(F.lit(1)).alias("switches"),
+            (F.count_distinct("editor_id") + F.max(F.col("editor_id").isNull().cast("int"))).alias(
+                "editors"
+            ),
+            F.count_if(answers).alias("answers"),
+        )
+        .where("answers >= 2")
+        .drop("run", "answers")
+    )
+
+
+def reviewed_versions(
+    reviews: DataFrame, valid: DataFrame, block_rows: int = 100_000
+) -> DataFrame:
+    """Per review: the title's latest edit at that time, and how many came after it.
+
+    Reviews and edits are put into one order by title and time and cut into blocks of
+    equal size, so a title with a tenth of all edits is spread over many tasks.  A block
+    starts from the last edit and the number of edits of the blocks before it.  Columns: title,
+    is_spam, reviewed_ts, edit_id and edit_ts (NULL without an earlier edit), edits_since.
+    A review without a title or a time has no edit and none since.
+    """
+    none = F.lit(None)
+    asked = reviews.select(
+        "title", F.col("reviewed_ts").alias("at"), F.lit(True).alias("is_review"),
+        none.cast("long").alias("edit_id"), "is_spam",
+    )
+    made = valid.where("title IS NOT NULL AND edit_ts IS NOT NULL").select(
+        "title", F.col("edit_ts").alias("at"), F.lit(False).alias("is_review"), "edit_id",
+        none.cast(reviews.schema["is_spam"].dataType).alias("is_spam"),
+    )
+    order = [F.asc(c) for c in ("title", "at", "is_review", "edit_id")]
+    placed = with_positions(asked.unionByName(made), order, "place").withColumn(
+        "block", F.floor(F.col("place") / block_rows)
+    )
+    edit = F.when(~F.col("is_review"), F.struct("title", "edit_id", F.col("at").alias("edit_ts")))
+    edits = F.count(edit)
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("block").agg(
+        F.max_by(edit, F.when(~F.col("is_review"), F.col("place"))).alias("last"), edits.alias("n")
+    ).select(
+        "block", F.last("last", ignorenulls=True).over(earlier).alias("last_before"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
+    )
+    inside = Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    counted = write_and_read(
+        placed.join(before, "block").select(
+            "title", "is_spam", "at", "is_review",
+            F.coalesce(F.last(edit, ignorenulls=True).over(inside), "last_before").alias("seen"),
+            (F.col("n_before") + edits.over(inside)).alias("nth"),
+        ),
+        scratch_path(reviews.sparkSession, "reviews-among-edits"),
+    )
+    # Edits are counted through all titles, so the count at a title's end gives those still to come.
+    ends = counted.groupBy("title").agg(F.max("nth").alias("end"))
+    own = F.col("seen.title") == F.col("title")
+    since = F.when(F.col("at").isNotNull(), F.col("end") - F.col("nth"))
+    return counted.where("is_review").join(ends, "title", "left").select(
+        "title", "is_spam", F.col("at").alias("reviewed_ts"),
+        F.when(own, F.col("seen.edit_id")).alias("edit_id"),
+        F.when(own, F.col("seen.edit_ts")).alias("edit_ts"),
+        F.coalesce(since, F.lit(0)).alias("edits_since"),
+    )
+
+
+def edit_totals(valid: DataFrame) -> DataFrame:
+    """Edits, edited pages and editors by day, action and namespace, with all subtotals.
+
+    A column that a subtotal does not group by is NULL.  Edits are first added up by title
+    and editor, so the eight groupings multiply small rows.
+    """
+    groups = [utc_day("edit_ts").alias("day"), "action", namespace_of("title").alias("namespace")]
+    added = valid.groupBy(*groups, "title", "editor_id").agg(F.count(F.lit(1)).alias("edits"))
+    return added.cube("day", "action", "namespace").agg(
+        F.sum("edits").alias("edits"),
+        F.count_distinct("title").alias("pages"),
+        F.count_distinct("editor_id").alias("editors"),
     )

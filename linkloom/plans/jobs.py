@@ -177,13 +177,15 @@ def merge_edits_job(spark: SparkSession, table: str, edits: DataFrame) -> DataFr
 
     Only the edited titles are written, one row each; readers put them in
     place of the title's older rows.  The corpus itself is never rewritten, so
-    the table can be read at any time.  Rerunning with the same edits adds no
-    rows, and completes a merge that was cut short.
+    the table can be read at any time.  An edit that arrives after a newer one of
+    its title was merged changes nothing.  Rerunning with the same edits adds no rows,
+    and completes a merge that was cut short: the merge without rows that it
+    may have left behind is written anew.
     """
     rows = spark.read.parquet(table)
     last = rows.agg(F.max("merge")).first()[0] or 0
     changed = new_versions(valid_edits(edits), rows.where("merge > 0"))
-    changed.write.parquet(os.path.join(table, f"merge={last + 1}"))
+    changed.write.mode("overwrite").parquet(os.path.join(table, f"merge={last + 1}"))
     return read_corpus_table(spark, table)
 
 

@@ -424,6 +424,12 @@ def editor_sessions(spark, tables_dir):
     return S.read_editor_sessions(spark, table)
 
 
+def edit_wars(spark, tables_dir):
+    table = scratch_path(spark, "edit_wars")
+    S.edit_wars(_edit_stream(spark, tables_dir), table, scratch_path(spark, "wars_ckpt")).awaitTermination()
+    return S.read_edit_wars(spark, table)
+
+
 def merge_edits_into_corpus(spark, tables_dir):
     table = scratch_path(spark, "corpus_table")
     jobs.store_corpus_table(_wiki(spark, tables_dir), table)
@@ -440,6 +446,15 @@ def page_rank_changes_after_edits(spark, tables_dir):
     return rank_changes(_wiki(spark, tables_dir), E.valid_edits(_edits(spark, tables_dir)))
 
 
+def reviewed_versions(spark, tables_dir):
+    reviews = read_table(spark, tables_dir, "page_reviews")
+    return E.reviewed_versions(reviews, E.valid_edits(_edits(spark, tables_dir)))
+
+
+def edit_totals(spark, tables_dir):
+    return E.edit_totals(E.valid_edits(_edits(spark, tables_dir)))
+
+
 def late_edits_by_day(spark, tables_dir):
     return E.late_edits_by_day(_edits(spark, tables_dir))
 

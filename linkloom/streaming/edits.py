@@ -14,8 +14,8 @@ Sinks:
   mode.  Each micro-batch writes the rows that changed into its own folder
   (``batch=<id>``, overwritten if the batch is replayed), and readers take,
   per key, the row of the highest batch: a merge-on-read table.
-* ``editor sessions``: edits are appended once each; sessions are formed on
-  reading, since a late edit can bridge the gap between two.
+* ``editor sessions`` and ``edit wars``: edits are appended once each; sessions and wars are
+  formed on reading, since a late edit can bridge the gap between two.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkloom.operators.edits import EDIT_COLUMNS, is_valid_edit, utc_day
+from linkloom.operators.edits import edit_wars as wars_of
 from linkloom.operators.edits import editor_sessions as sessions_of
+from linkloom.operators.edits import link_holdings
 
 EDIT_SCHEMA = T.StructType(
     [
@@ -213,13 +215,31 @@ def read_editor_sessions(spark: SparkSession, table: str) -> DataFrame:
     return sessions_of(spark.read.schema(SESSION_EDITS).parquet(table))
 
 
+def edit_wars(stream: DataFrame, table: str, checkpoint: str, available_now=True):
+    """Append the links that each edit leaves on its page to ``table``, each edit once.
+
+    A late edit changes what the edit after it added or removed, so wars are found when
+    the table is read.  The lines are parsed here, once, and not stored.
+    """
+    held = link_holdings(_valid_once(stream))
+    return _run(held.writeStream.format("parquet").option("path", table), checkpoint, available_now)
+
+
+def read_edit_wars(spark: SparkSession, table: str) -> DataFrame:
+    """Links that different editors keep adding and removing, as of the last finished batch."""
+    schema = "edit_id long, title string, edit_ts timestamp, editor_id long, targets array<string>"
+    return wars_of(spark.read.schema(schema).parquet(table))
+
+
 __all__ = [
     "EDIT_SCHEMA",
+    "edit_wars",
     "editor_sessions",
     "edits_per_hour",
     "ingest_edit_feed",
     "latest_page_versions",
     "read_edit_stream",
+    "read_edit_wars",
     "read_editor_sessions",
     "read_edits_per_hour",
     "read_ingested",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import brute
 from linkloom.operators import edits as E
 from linkloom.plans import jobs
 from linkloom.sources.corpus import read_page_dumps
@@ -76,6 +78,91 @@ def test_later_merges_replace_earlier_ones(spark, tmp_path):
     assert spark.read.parquet(f"{table}/merge=3").isEmpty()
 
 
+def test_merges_keep_the_newest_edit_whatever_happens(spark, tmp_path):
+    table = tmp_path / "corpus"
+
+    def merge(*rows):
+        merged = jobs.merge_edits_job(spark, str(table), spark.createDataFrame(list(rows), SCHEMA))
+        return sorted((r["title"], r["line_id"], r["edit_id"]) for r in merged.collect())
+
+    lines = [(1, "<title>A</title>"), (2, "<title>B</title>"), (3, "<title>C</title>")]
+    jobs.store_corpus_table(spark.createDataFrame(lines, "line_id bigint, line string"), str(table))
+    edits = [edit(10, 30, 7, "A"), edit(11, 30, 7, "B", "delete"), edit(12, 30, 7, "B", "create")]
+    want = [("A", None, 10), ("B", None, 12), ("C", 3, None)]
+    for _ in range(5):
+        assert merge(*edits) == want
+    # older edits that arrive late, one of them in the same minute
+    assert merge(edit(20, 5, 7, "A", "delete"), edit(9, 30, 7, "A")) == want
+    # a merge that stopped before it wrote its rows leaves a folder behind
+    (table / "merge=2" / "_temporary" / "0").mkdir(parents=True, exist_ok=True)
+    assert merge(edit(21, 31, 7, "C", "delete")) == want[:2]
+    assert merge(*edits, edit(21, 31, 7, "C", "delete")) == want[:2]
+
+
+def edit_with(edit_id, hour, editor, targets, title="A", action="edit"):
+    """A made-up edit after which the page links to each letter of ``targets``."""
+    at = T0 + dt.timedelta(hours=hour)
+    links = "".join(f"[[{t}]]" for t in targets)
+    line = None if action == "delete" else f"<title>{title}</title><text>{links}[[]]</text>"
+    return edit_id, title, action, at, at, editor, line, None
+
+
+def wars(rows):
+    """Edit wars found edit by edit."""
+    held, runs, out = {}, {}, set()
+    for edit_id, title, action, at, _, editor, line, _ in sorted(rows, key=lambda r: (r[3], r[0])):
+        now = set() if action == "delete" else {x for x in brute.links_of(line) if x}
+        for target in held.get(title, now) ^ now:
+            own = runs.setdefault((title, target), [[]])
+            if own[-1] and at - own[-1][-1][0] >= dt.timedelta(days=7):
+                own.append([])
+            own[-1].append((at, editor))
+        held[title] = now
+    for (title, target), own in runs.items():
+        for run in own:
+            if sum(a[1] != b[1] for a, b in zip(run, run[1:])) >= 2:
+                out.add((title, target, run[0][0], run[-1][0], len(run), len({e for _, e in run})))
+    return out
+
+
+def test_edit_wars_with_late_edits_and_a_restart(spark, tmp_path):
+    feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
+    pick = random.Random(11)
+    rows = [edit_with(k, pick.randint(0, 900), pick.choice([1, 2, 3, None]),
+                      pick.sample("PQRS", pick.randint(0, 4)), pick.choice("AAAB"),
+                      pick.choice(["edit", "edit", "create", "delete"])) for k in range(90)]
+    rows += [edit_with(100 + k, 2000 + 168 * k, k % 2, "PQ"[: k % 2]) for k in range(5)]  # 7 days apart
+
+    def run():
+        S.edit_wars(S.read_edit_stream(spark, feed), table, ckpt).awaitTermination()
+        return [tuple(r) for r in S.read_edit_wars(spark, table).collect()]
+
+    deliver(spark, feed, *rows[:50])
+    assert set(run()) == wars(rows[:50])
+    deliver(spark, feed, *rows[40:])  # ten come again, and most are late
+    want = wars(rows)
+    assert len(want) > 5 and set(run()) == want
+    held = E.link_holdings(E.valid_edits(spark.createDataFrame(rows, SCHEMA)))
+    assert set(map(tuple, E.edit_wars(held, block_rows=7).collect())) == want
+
+
+def test_reviews_do_not_depend_on_block_size(spark):
+    rows = [edit(k, 10 * k, 7, "AB"[k % 2]) for k in range(8)] + [edit(20, 40, 7), edit(21, 0, 7, "C")]
+    reviews = [("A", 1, 40), ("A", 0, -5), ("B", 1, 35), ("B", 1, 35), ("C", 1, 500), ("D", 0, 9),
+               (None, 1, 9), ("A", 1, None)]
+    asked = spark.createDataFrame(
+        [(t, s, None if m is None else T0 + dt.timedelta(minutes=m)) for t, s, m in reviews],
+        "title string, is_spam int, reviewed_ts timestamp",
+    )
+    want = [("A", 0, None, 5), ("A", 1, 20, 1), ("A", 1, None, 0), ("B", 1, 3, 2), ("B", 1, 3, 2),
+            ("C", 1, 21, 0), ("D", 0, None, 0), (None, 1, None, 0)]
+    edits = spark.createDataFrame(rows, SCHEMA)
+    for block in (1, 3, 1000):
+        got = E.reviewed_versions(asked, edits, block_rows=block).collect()
+        seen = [(r["title"], r["is_spam"], r["edit_id"], r["edits_since"]) for r in got]
+        assert sorted(seen, key=repr) == sorted(want, key=repr), block
+
+
 def test_page_dumps_are_read_across_lines(spark, tmp_path):
     (tmp_path / "a.xml").write_text(
         "<dump>\n<page>\n<title>A\tb</title>\n</page>\nnoise <page>é &amp;</page></dump>\n", "utf-8"
