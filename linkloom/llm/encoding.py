@@ -23,14 +23,20 @@ _WORD_START = re.compile(r" (?=\S)")
 
 
 class WordEncoder:
-    """Ids of whole texts, equal to encoding each text in one piece."""
+    """Ids of whole texts, equal to encoding each text in one piece.
 
-    def __init__(self, path: str) -> None:
+    Where a text names a special token, as in ``<|endoftext|>``, the name becomes that
+    token's id, or ordinary text if ``names_are_text``.
+    """
+
+    def __init__(self, path: str, names_are_text: bool = False) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._tokenizer.encode_special_tokens = names_are_text
+        tokens = self._tokenizer.get_added_tokens_decoder().values()
+        self._names = [] if names_are_text else [t.content for t in tokens]
         alone, led = self._ids(["a", " a"])
         self._drops_space = alone == led
         self._known: dict[str, bytes] = {}
@@ -64,6 +70,9 @@ class WordEncoder:
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """One array of unsigned 32-bit ids per text."""
         for text in texts:
+            if any(name in text for name in self._names):  # white space beside a name joins up
+                yield np.frombuffer(self._ids([text])[0], np.uint32)
+                continue
             words = self._words(text)
             new = set(words).difference(self._known)
             if new:
@@ -85,6 +94,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, names_are_text: bool = False) -> WordEncoder:
     """The worker process's encoder for a vocabulary file."""
-    return WordEncoder(path)
+    return WordEncoder(path, names_are_text)

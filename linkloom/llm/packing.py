@@ -98,7 +98,8 @@ def plan_patterns(
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, step: int = STEP
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, step: int = STEP,
+    names_are_text: bool = False,
 ) -> DataFrame:
     """Token pieces of every document: whole sequences first, then the remainder.
 
@@ -109,7 +110,7 @@ def cut_documents(
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        part, encode = TaskContext.get().partitionId(), encoder(tokenizer_path)
+        part, encode = TaskContext.get().partitionId(), encoder(tokenizer_path, names_are_text)
         seen = np.zeros(capacity // step + 2, np.int64)
         end = np.array([end_id], np.uint32)
         for frame in frames:
@@ -152,18 +153,21 @@ def _placer(size: np.ndarray, plan: list[tuple[np.ndarray, int]]):
 
 
 def pack(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, step: int = STEP
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, step: int = STEP,
+    names_are_text: bool = False,
 ) -> DataFrame:
     """Where each token of each document goes, one row per piece.
 
     Columns: doc_id, start (tokens of the document before the piece), length,
     ids_crc32, doc_tokens, sequence_id, offset.  Null texts count as empty;
     each document ends with ``end_id``, so none is without tokens.  Offsets
-    in a sequence have no gaps; only its end is padded.
+    in a sequence have no gaps; only its end is padded.  Names of special tokens in a
+    text become these tokens, unless ``names_are_text``.
     """
     spark = docs.sparkSession
     pieces = write_and_read(
-        cut_documents(docs, tokenizer_path, end_id, capacity, step), scratch_path(spark, "pieces")
+        cut_documents(docs, tokenizer_path, end_id, capacity, step, names_are_text),
+        scratch_path(spark, "pieces")
     )
     counts = pieces.groupBy("part", "size").agg(F.count(F.lit(1)).alias("n"))
     histogram = sorted(counts.groupBy("size").agg(F.sum("n")).collect())

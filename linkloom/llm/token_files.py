@@ -33,11 +33,12 @@ NO_ID = -(1 << 63)
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, names_are_text: bool = False
 ) -> DataFrame:
     """Encode every whole text into token files under ``folder``; return the manifest.
 
-    Null texts count as empty; each document ends with ``end_id``.  A retried
+    Null texts count as empty; each document ends with ``end_id``.  Names of special tokens
+    in a text become these tokens, unless ``names_are_text``.  A retried
     task writes files of a new name, and only files named in the manifest count.
     ``folder`` is a URI or path that every executor can reach.
     """
@@ -47,7 +48,7 @@ def write_token_files(
 
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex}"
-        encode = encoder(tokenizer_path)
+        encode = encoder(tokenizer_path, names_are_text)
         width = encode.id_bytes(end_id)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)

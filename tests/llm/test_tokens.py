@@ -19,11 +19,12 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def whole_ids(name: str) -> list[list[int]]:
+def whole_ids(name: str, names_are_text: bool = False) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
+    if names_are_text:
+        tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in TEXTS]
 
 
@@ -33,8 +34,9 @@ def checksum(ids: list[int]) -> int:
 
 def test_word_encoder_equals_whole_text_encoding():
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
-        found = encoder(vocabulary(name)).encode([t or "" for t in TEXTS])
-        assert [[*x.tolist(), 2] for x in found] == whole_ids(name)
+        for as_text in (False, True):
+            found = encoder(vocabulary(name), as_text).encode([t or "" for t in TEXTS])
+            assert [[*x.tolist(), 2] for x in found] == whole_ids(name, as_text)
 
 
 def test_token_files_round_trip(spark, tmp_path):
