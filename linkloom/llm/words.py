@@ -7,5 +7,10 @@ from pyspark.sql import functions as F
 
 
 def letters_only(text: Column) -> Column:
-    """Lower-case runs of letters with one space between them; empty for null."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case runs of letters with one space between them; empty for null.
+
+    Accents stay with their letters.  A text without any letter is empty, even if it holds such
+    marks, as many emoji do.
+    """
+    runs = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    return F.when(text.rlike(r"\p{L}"), runs).otherwise(F.lit(""))
