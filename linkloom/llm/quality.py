@@ -54,7 +54,12 @@ def _strength(between: float | None, mean: float) -> float:
 
 
 def site_posteriors(scored: DataFrame) -> DataFrame:
-    """Per (host, path): ``site``, its shrunken mean score; plus the corpus mean ``overall``."""
+    """``scored`` (host, path, score) with ``site`` and ``overall``.
+
+    ``site`` is the mean score of the other documents of the path, shrunk toward that of the
+    other documents of the host, and this toward the corpus mean ``overall``.  A document
+    alone on its host gets ``overall``.
+    """
     paths = scored.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("sum"),
         F.sum(F.col("score") * F.col("score")).alias("squares"),
@@ -64,9 +69,7 @@ def site_posteriors(scored: DataFrame) -> DataFrame:
         *(F.sum(c).alias(f"host_{c}") for c in ("n", "sum", "squares"))
     )
     total = hosts.agg(F.sum("host_n"), F.sum("host_sum")).first()
-    if not total[0]:
-        return paths.select("host", "path", F.lit(0.5).alias("site"), F.lit(0.5).alias("overall"))
-    mean = total[1] / total[0]
+    mean = total[1] / total[0] if total[0] else 0.5
 
     def between(level: DataFrame, n: str, total: str, squares: str, center: Column) -> float | None:
         """Spread of site means around ``center`` beyond what their documents' own spread gives."""
@@ -76,14 +79,18 @@ def site_posteriors(scored: DataFrame) -> DataFrame:
             F.sum(F.col(n) * ((own - center) * (own - center) - noise)) / F.sum(n)
         ).first()[0]
 
+    def shrunk(n: Column, total: Column, prior: float, center: Column) -> Column:
+        return (total + prior * center) / (n + prior)
+
     prior = _strength(between(hosts, "host_n", "host_sum", "host_squares", F.lit(mean)), mean)
-    hosts = hosts.withColumn("host_mean", (F.col("host_sum") + prior * mean)
-                             / (F.col("host_n") + prior))
-    both = paths.join(hosts, "host")
-    inner = _strength(between(both, "n", "sum", "squares", F.col("host_mean")), mean)
-    return both.select(
-        "host", "path",
-        ((F.col("sum") + inner * F.col("host_mean")) / (F.col("n") + inner)).alias("site"),
+    host_mean = shrunk(F.col("host_n"), F.col("host_sum"), prior, F.lit(mean))
+    both = write_and_read(paths.join(hosts, "host"), scratch_path(scored.sparkSession, "sites"))
+    inner = _strength(between(both, "n", "sum", "squares", host_mean), mean)
+    own = F.col("score")
+    others = shrunk(F.col("host_n") - 1, F.col("host_sum") - own, prior, F.lit(mean))
+    return scored.join(both, ["host", "path"]).select(
+        *scored.columns,
+        shrunk(F.col("n") - 1, F.col("sum") - own, inner, others).alias("site"),
         F.lit(mean).alias("overall"),
     )
 
@@ -127,10 +134,9 @@ def quality_scores(
     scored = write_and_read(
         scored.select("doc_id", "host", "path", "score"), scratch_path(spark, "quality-scores")
     )
-    sites = write_and_read(site_posteriors(scored), scratch_path(spark, "sites"))
     odds = _log_odds(F.col("score")) + _log_odds(F.col("site")) - _log_odds(F.col("overall"))
     final = 1 / (1 + F.exp(-odds))
-    return scored.join(sites, ["host", "path"]).select(
+    return site_posteriors(scored).select(
         "doc_id", "host", "path", F.col("score").alias("text_score"),
         F.col("site").alias("site_score"), final.alias("score"),
         (final >= 0.5 - 1e-9).alias("keep"),
