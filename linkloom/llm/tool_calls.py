@@ -2,7 +2,8 @@
 
 Calls and results meet in a join on the conversation and the call's identifier.
 A call may use the result of another one, written ``{"$result": "ID"}`` in its
-arguments; calls of one turn are ordered so that each follows those it needs.
+arguments; calls of one turn are ordered so that each follows those it needs, and
+calls that need a later turn are marked.
 Every line of output is a row of its own, so one very long conversation
 spreads over many tasks.
 """
@@ -10,6 +11,7 @@ spreads over many tasks.
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 import pandas as pd
@@ -20,6 +22,7 @@ from linkloom.operators.ordering import with_positions
 from linkloom.session import scratch_path, write_and_read
 
 _NEEDS = r'"\$result"\s*:\s*"([^"]+)"'
+_HALF = re.compile("[\ud800-\udfff]")
 _KINDS = {
     "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None),
     "integer": int, "number": (int, float),
@@ -27,8 +30,16 @@ _KINDS = {
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and no spaces, so equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces, so equal values give equal text.
+
+    Half of a surrogate pair cannot be stored as text and stays escaped.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _HALF.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
 def fault(value: Any, schema: dict, at: str = "arguments") -> str | None:
@@ -39,10 +50,13 @@ def fault(value: Any, schema: dict, at: str = "arguments") -> str | None:
     """
     if isinstance(value, dict) and value.keys() == {"$result"}:
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind])
-                 or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(
+        isinstance(value, _KINDS[kind])
+        and not (isinstance(value, bool) and kind in ("integer", "number")) for kind in kinds
+    ):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is not an allowed value"
     found = []
@@ -62,10 +76,16 @@ def _call_line(id_: pd.Series, name: pd.Series, arguments: pd.Series, schema: pd
     rows = []
     for call, tool, text, rules in zip(id_, name, arguments, schema, strict=True):
         try:
-            value = json.loads(text or "{}")
-            error = fault(value, json.loads(rules)) if rules else "there is no such tool"
-        except ValueError:
+            value, error = json.loads(text or "{}", parse_constant=_no_number), None
+            canonical(value)
+        except (ValueError, RecursionError):
             value, error = text, "arguments are not JSON"
+        if not rules:
+            error = error or "there is no such tool"
+        try:
+            error = error or fault(value, json.loads(rules))
+        except (ValueError, TypeError, LookupError, AttributeError, RecursionError):
+            error = "the tool's schema cannot be used"
         line = {"role": "assistant", "tool_call": {"id": call, "name": tool, "arguments": value}}
         rows.append((canonical(line), error))
     return pd.DataFrame(rows, columns=["json", "error"])
@@ -81,43 +101,57 @@ def _text_line(role: pd.Series, text: pd.Series, call: pd.Series) -> pd.Series:
     )
 
 
+def turn_levels(calls: list[dict]) -> list[int | None]:
+    """Level of each call of a turn: 0 without needs in the turn, else one above what it needs.
+
+    Calls in a circle, and those that need them, get None.
+    """
+    place = {call["id"]: k for k, call in enumerate(calls)}
+    needs = [[place[x] for x in call["needs"] if x in place] for call in calls]
+    users = [[] for _ in calls]
+    for k, own in enumerate(needs):
+        for need in own:
+            users[need].append(k)
+    left, level = [len(own) for own in needs], [0] * len(calls)
+    ready = [k for k, n in enumerate(left) if not n]
+    for done in ready:  # grows while it is read
+        for k in users[done]:
+            left[k] -= 1
+            level[k] = max(level[k], level[done] + 1)
+            if not left[k]:
+                ready.append(k)
+    return [None if n else own for n, own in zip(left, level, strict=True)]
+
+
 def call_order(calls: DataFrame) -> DataFrame:
-    """Level of each call (conv_id, id, arguments): 0 without needs, else one above what it needs.
+    """Level of each call (conv_id, turn, id, arguments) within its turn; see ``turn_levels``.
 
-    Calls in a circle, or in need of a call that does not exist, get no row.
+    Turns follow each other, so only calls of one turn need an order.  Calls that need one of a
+    later turn, or one that does not exist, get no level.
     """
-    spark = calls.sparkSession
-    needs = write_and_read(
-        calls.select(
-            "conv_id", "id", F.explode(F.array_distinct(
-                F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(_NEEDS)))).alias("need"),
-        ),
-        scratch_path(spark, "needs"),
+    found = F.array_distinct(
+        F.regexp_extract_all(F.coalesce("arguments", F.lit("")), F.lit(_NEEDS))
     )
-    waiting = needs.select("conv_id", "id").distinct()
-    done = write_and_read(
-        calls.select("conv_id", "id").join(waiting, ["conv_id", "id"], "left_anti")
-        .withColumn("level", F.lit(0)),
-        scratch_path(spark, "call-levels"),
+    asks = calls.select("conv_id", "turn", "id", found.alias("needs"))
+    known = calls.select("conv_id", F.col("id").alias("need"), F.col("turn").alias("need_turn"))
+    unmet = (
+        asks.select("conv_id", "turn", "id", F.explode("needs").alias("need"))
+        .join(known, ["conv_id", "need"], "left")
+        .where("need_turn IS NULL OR need_turn > turn")
+        .select("conv_id", "id", F.lit(True).alias("unmet"))
+        .distinct()
+    )
+
+    def levels(turns: pd.Series) -> pd.Series:
+        return pd.Series([turn_levels(list(calls)) for calls in turns])
+
+    turns = asks.groupBy("conv_id", "turn").agg(F.collect_list(F.struct("id", "needs")).alias("calls"))
+    placed = turns.withColumn("levels", F.pandas_udf(levels, "array<int>")("calls")).select(
+        "conv_id", F.explode(F.arrays_zip(F.col("calls.id").alias("id"), "levels")).alias("call")
     )
-    level = 0
-    levels = [done]
-    while True:
-        level += 1
-        met = done.select("conv_id", F.col("id").alias("need"))
-        left = needs.join(met, ["conv_id", "need"], "left_anti")
-        ready = waiting.join(left, ["conv_id", "id"], "left_anti")
-        new = write_and_read(ready.withColumn("level", F.lit(level)), scratch_path(spark, "call-levels"))
-        if new.isEmpty():
-            return done
-        needs = left
-        waiting = write_and_read(
-            waiting.join(new, ["conv_id", "id"], "left_anti"), scratch_path(spark, "waiting")
-        )
-        levels.append(new)
-        done = levels[0]
-        for more in levels[1:]:
-            done = done.unionByName(more)
+    return placed.select("conv_id", "call.id", F.col("call.levels").alias("level")).join(
+        unmet, ["conv_id", "id"], "left"
+    ).where("unmet IS NULL AND level IS NOT NULL").drop("unmet")
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -127,8 +161,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     as JSON text) and call_id (on tool results).  ``tools``: name, schema.  Lines
     are in order of ``position``: by conversation and turn, each result right after
     its call.  Of several calls or results with one identifier the first counts
-    and the others are marked.  ``error`` also marks calls without a result or
-    with arguments that break their schema, and results without a call.
+    and the others are marked.  ``error`` also marks calls without a result, with
+    arguments that break their schema or are not JSON, or in need of a result that cannot come
+    before them, and results without a call.
     """
     text = messages.where("call_id IS NULL").select(
         "conv_id", "turn", F.coalesce("role", F.lit("user")).alias("role"), "text"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from linkloom.llm.tool_calls import fault, link_tool_calls
 
 SCHEMA = '{"type":"object","required":["q"],"properties":{"q":{"type":"string"}}}'
@@ -37,6 +39,47 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert len(got) == 12
 
 
+def linked(spark, rows, schema=SCHEMA):
+    tools = spark.createDataFrame([("find", schema)], "name string, schema string")
+    return link_tool_calls(spark.createDataFrame(rows, MESSAGES), tools).orderBy("position").collect()
+
+
+def test_long_chains_and_needs_across_turns(spark):
+    """A made-up turn in which each of 1,000 calls needs another one."""
+    def call(k, need=None):
+        return f"c{k}", "find", '{"q":{"$result":"%s"}}' % need if need else '{"q":"x"}'
+
+    order = list(range(1000))
+    random.Random(1).shuffle(order)
+    rows = [(1, 1, "assistant", None, [call(k, f"c{k - 1}" if k else None) for k in order], None)]
+    rows += [(1, 2, "tool", "ok", None, f"c{k}") for k in range(1000)]
+    got = linked(spark, rows)
+    assert [r["call_id"] for r in got[1:]] == [f"c{k}" for k in range(1000) for _ in "ab"]
+    assert not any(r["error"] for r in got)
+
+    rows = [(1, 1, "assistant", None, [call(1, "c3"), call(2, "c9")], None),
+            (1, 3, "assistant", None, [call(3), call(4, "c1")], None)]
+    rows += [(1, 5, "tool", "ok", None, f"c{k}") for k in range(1, 5)]
+    late = "it needs a result that cannot come first"
+    errors = {r["call_id"]: r["error"] for r in linked(spark, rows) if r["role"] == "assistant" and r["call_id"]}
+    assert errors == {"c1": late, "c2": late, "c3": None, "c4": None}
+
+
+def test_odd_arguments_and_schemas(spark):
+    """Made-up arguments that cannot be used; each marks its own call only."""
+    odd = {"half": '{"q":"\\ud83d"}', "deep": "[" * 100_000, "nan": '{"q":NaN}', "null": '{"q":null}',
+           "none": None, "long": '{"q":"%s"}' % ("x" * 300_000)}
+    rows = [(1, 1, "assistant", None, [(k, "find", v) for k, v in odd.items()], None)]
+    rows += [(1, 2, "tool", "ok", None, k) for k in odd]
+    either = '{"properties":{"q":{"type":["string","null"]}}}'
+    errors = {r["call_id"]: r["error"] for r in linked(spark, rows, either) if r["error"]}
+    assert errors == {"deep": "arguments are not JSON", "nan": "arguments are not JSON"}
+    for schema in ("{", "[]", '{"type":"text"}', '{"properties":3}'):
+        errors = {r["call_id"]: r["error"] for r in linked(spark, rows, schema) if r["error"]}
+        assert errors["half"] == "the tool's schema cannot be used", schema
+    assert linked(spark, []) == []
+
+
 def test_faults():
     assert fault({"q": True}, {"properties": {"q": {"type": "integer"}}})
     assert fault({"x": 1}, {"additionalProperties": False}) == "arguments.x is unknown"
