@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import approx, corpus as C, edits as E, graph as G, rank as R
+from linkloom.operators import approx, cohesion, corpus as C, edits as E, graph as G, rank as R
 from linkloom.operators import reports, spam, state_checks, walks
 from linkloom.operators.misspelled import misspelled_links as misspelled
 from linkloom.operators.ordering import with_positions
@@ -323,6 +323,14 @@ def strong_components(spark, tables_dir):
     return G.strong_components(_page_table(spark, tables_dir))
 
 
+def link_triangles(spark, tables_dir):
+    return cohesion.link_triangles(_page_table(spark, tables_dir))
+
+
+def core_pages(spark, tables_dir):
+    return cohesion.core_pages(_page_table(spark, tables_dir))
+
+
 def misspelled_links(spark, tables_dir):
     return misspelled(_page_table(spark, tables_dir))
 
