@@ -23,7 +23,8 @@ from linkloom.session import scratch_path, write_and_read
 
 #: Letters and accented letters, as far as Latin-1 goes.
 RUN = r"[A-Za-zÀ-ÿ]+"
-#: Words that a cell should hold, points in a leaf of its tree, and the sample that places the cells.
+#: Words that a cell should hold, points in a leaf of its tree, and about how many
+#: words (their first 64 letters) the driver sees to place the cells.
 CELL, LEAF, SAMPLE = 20_000, 32, 50_000
 _COUNTERS = 32
 _STEP = 1 << 21
@@ -173,11 +174,10 @@ def _find_near(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
 def _in_cells(words: DataFrame) -> DataFrame:
     """Rows (size, cell, home, word, n): each word where it is stored and where it is looked up."""
     total = words.count()
-    sample = (
-        words.select(F.char_length("word").alias("size"), F.substring("word", 1, 64).alias("start"),
-                     F.xxhash64("word").alias("order"))
-        .orderBy("order").limit(SAMPLE).toPandas()
-    )
+    chosen = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < SAMPLE
+    sample = words.where(chosen).select(
+        F.char_length("word").alias("size"), F.substring("word", 1, 64).alias("start")
+    ).toPandas()
     leaf = max(1, CELL * len(sample) // max(total, 1))
     trees = {
         size: LetterTree(letter_counts(code_points(list(some), min(size, 64))), leaf)
