@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from linkloom import DAMPING, ROUNDS
 from linkloom.operators import rank as R
+from linkloom.operators.communities import link_communities
 from linkloom.operators.corpus import link_graph, page_count, rejected_lines, unique_pages
 from linkloom.operators.edits import corpus_table, new_versions, valid_edits, with_merges
-from linkloom.session import checkpoint
+from linkloom.session import checkpoint, write_and_read
 from linkloom.sources.corpus import read_corpus, read_page_dumps
 from linkloom.sources.state import (
     STATE_SCHEMA,
@@ -195,6 +196,19 @@ def write_rank_text_job(ranks: DataFrame, output_dir: str, single_file: bool = F
     return read_rank_lines(ranks.sparkSession, output_dir)
 
 
+def link_communities_job(pages: DataFrame, output_dir: str) -> DataFrame:
+    """Store the communities of ``pages`` and, as a table of one row, the quality reached.
+
+    They are written to ``communities`` and ``quality`` under ``output_dir``.
+    """
+    spark = pages.sparkSession
+    communities, quality = link_communities(pages)
+    spark.range(1).select(F.lit(quality).alias("quality")).write.mode("overwrite").parquet(
+        os.path.join(output_dir, "quality")
+    )
+    return write_and_read(communities, os.path.join(output_dir, "communities"))
+
+
 def quarantine_rejected_lines(corpus: DataFrame, path: str) -> DataFrame:
     """Write the lines that yield no page, with their reason, to ``path``."""
     rejected_lines(corpus).write.mode("overwrite").parquet(path)
@@ -209,6 +223,7 @@ def state_round_trip(state: DataFrame, path: str) -> DataFrame:
 
 __all__ = [
     "final_rank_state_job",
+    "link_communities_job",
     "link_graph",
     "merge_edits_job",
     "store_corpus_table",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import approx, cohesion, corpus as C, edits as E, graph as G, rank as R
-from linkloom.operators import reports, spam, state_checks, walks
+from linkloom.operators import distances, reports, spam, state_checks, walks
 from linkloom.operators.misspelled import misspelled_links as misspelled
 from linkloom.operators.ordering import with_positions
 from linkloom.operators.rank_changes import rank_changes
@@ -331,6 +331,20 @@ def core_pages(spark, tables_dir):
     return cohesion.core_pages(_page_table(spark, tables_dir))
 
 
+def link_communities(spark, tables_dir):
+    return jobs.link_communities_job(
+        _page_table(spark, tables_dir), scratch_path(spark, "link_communities")
+    )
+
+
+def page_distances(spark, tables_dir):
+    return distances.page_distances(_page_table(spark, tables_dir))
+
+
+def bridge_pages(spark, tables_dir):
+    return distances.bridge_pages(_page_table(spark, tables_dir))
+
+
 def misspelled_links(spark, tables_dir):
     return misspelled(_page_table(spark, tables_dir))
 
