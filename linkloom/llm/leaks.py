@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.session import scratch_path
+
 ERROR_RATE = 0.1
+#: Shorter items, such as one-word answers, occur in ordinary texts too and drop no document.
+TELLING_CHARS = 30
 #: Characters of benchmark text that one pass holds in each task.
 BLOCK_CHARS = 2_000_000
 LEAKS = "doc_id long, item_id long, distance int, budget int, start long, end long"
@@ -78,6 +81,11 @@ def _holds(item: str, text: str, start: int, around: list[Part]) -> bool:
     )
 
 
+def _splits_word(text: str, at: int) -> bool:
+    """Whether ``at`` lies inside a word, in scripts that put spaces between words."""
+    return 0 < at < len(text) and all(c.isalnum() and c < "\u2e80" for c in text[at - 1 : at + 1])
+
+
 def _find(docs: DataFrame, items: list[tuple[int, str]], error_rate: float) -> DataFrame:
     budgets = [int(len(text) * error_rate) for _, text in items]
 
@@ -100,6 +108,8 @@ def _find(docs: DataFrame, items: list[tuple[int, str]], error_rate: float) -> D
                 for last, (length, own) in search.iter(text):
                     for k, offset, around in own:
                         start = last + 1 - length - offset
+                        if not budgets[k] and (_splits_word(text, start) or _splits_word(text, last + 1)):
+                            continue
                         if start not in starts[k] and _holds(items[k][1], text, start, around):
                             starts[k].add(start)
                 for k, hits in ((k, hits) for k, hits in starts.items() if hits):
@@ -141,25 +151,32 @@ def find_leaks(
     at most ``error_rate`` of the item's length (``budget``); ``end`` is where
     the best match ends in the lower-cased, single-spaced text and ``start``
     is one item length before it.  Null and blank texts and items match nothing; repeated
-    items each match.  Benchmarks beyond ``block_chars`` are matched in
-    several passes, so no task holds more than one block of them.
+    items each match.  Items too short for an edit must stand as words of their own: "an" is
+    not found in "banana".  Benchmarks beyond ``block_chars`` are matched in several passes,
+    each stored before the next, so neither a task nor the driver holds more than one block.
     """
+    spark = docs.sparkSession
     texts = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = total // block_chars + 1
-    found = []
+    path = scratch_path(spark, "leaks")
+    spark.createDataFrame([], LEAKS).write.parquet(path)
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         kept = [(i, text) for i, text in ((r[0], plain(r[1])) for r in rows) if text]
-        found.append(_find(texts, kept, error_rate) if kept else None)
-    found = [x for x in found if x is not None]
-    if not found:
-        return docs.sparkSession.createDataFrame([], LEAKS)
-    return reduce(DataFrame.unionByName, found)
+        if kept:
+            _find(texts, kept, error_rate).write.mode("append").parquet(path)
+    return spark.read.schema(LEAKS).parquet(path)
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = find_leaks(docs, benchmark, error_rate).select("doc_id").distinct()
+def drop_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    telling_chars: int = TELLING_CHARS,
+) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item of ``telling_chars`` or more."""
+    telling = benchmark.where(F.length(F.trim("text")) >= telling_chars)
+    leaked = find_leaks(docs, telling, error_rate).select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti")

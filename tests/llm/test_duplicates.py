@@ -119,3 +119,39 @@ def test_leaks_are_found_with_edits(spark):
         assert got == {(0, 7): 0, (1, 7): 3}
     assert sorted(r["doc_id"] for r in drop_leaks(docs, bench).collect()) == [2, 3, 4, 5]
     assert find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def fewest_edits(item, text):
+    """Edits between ``item`` and the most similar part of ``text``, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, char in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (char != other)))
+    return min(row)
+
+
+def test_leaks_equal_a_full_comparison(spark):
+    pick = random.Random(8)
+    items = [" ".join(made_up_words(seed, 8)) for seed in range(300, 306)]
+    texts = []
+    for k in range(48):  # items with up to eight random edits between other words
+        copy = list(items[k % 6])
+        for _ in range(k // 6):
+            copy[pick.randrange(len(copy))] = pick.choice(["", "x", "yz"])
+        texts.append(" ".join([*made_up_words(k, 9), "".join(copy), *made_up_words(k + 50, 9)]))
+    texts += [texts[0], texts[0] * 40]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["distance"]
+           for r in find_leaks(docs_of(spark, texts), bench).collect()}
+    expected = {(d, i): fewest_edits(item, " ".join(text.split()))
+                for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {pair: n for pair, n in expected.items() if n <= len(items[pair[1]]) // 10}
+    assert 0 < len(got) < len(texts)
+
+
+def test_short_items_match_whole_words_and_drop_nothing(spark):
+    docs = docs_of(spark, ["a banana", "(An) apple", "an", "plan", "\u4eca\u65e5\u306f\u6674\u308c"])
+    bench = spark.createDataFrame([(1, "an"), (2, "\u65e5")], "item_id long, text string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in find_leaks(docs, bench).collect()) == [(1, 1), (2, 1), (4, 2)]
+    assert drop_leaks(docs, bench).count() == 5
