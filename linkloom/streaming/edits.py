@@ -61,11 +61,16 @@ def watch_path(path: str) -> str:
     return path
 
 
-def read_edit_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The edit feed as a stream, with its fixed schema, in file arrival order."""
+def read_edit_stream(spark: SparkSession, path: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """The edit feed as a stream, with its fixed schema, in file arrival order.
+
+    A batch takes the files that have arrived, up to ``batch_bytes`` in all.  Every batch
+    opens and stores the whole state once, however few edits it brings, so a feed
+    of many small files is not read file by file.
+    """
     return (
         spark.readStream.schema(EDIT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(watch_path(path))
     )
 

@@ -40,6 +40,23 @@ def test_hourly_counts_go_on_after_a_restart(spark, tmp_path):
     assert run() == [(4, 2, 2, 1), (1, 1, 1, 0)]
 
 
+def batches_of_small_files(spark, folder, job, batch_bytes):
+    """How many batches ``job`` takes for a feed of four small files."""
+    feed, table, ckpt = (str(folder / n) for n in ("feed", "table", "ckpt"))
+    for k in range(4):
+        deliver(spark, feed, edit(k, k, 7), edit(k + 10, k, 7, "B"))
+    job(S.read_edit_stream(spark, feed, batch_bytes), table, ckpt).awaitTermination()
+    return len(list((folder / "ckpt" / "commits").glob("[0-9]*")))
+
+
+def test_hourly_counts_take_small_files_together(spark, tmp_path):
+    assert batches_of_small_files(spark, tmp_path / "all", S.edits_per_hour, 1 << 20) == 1
+    assert batches_of_small_files(spark, tmp_path / "each", S.edits_per_hour, 1) == 4
+    for name in ("all", "each"):
+        rows = S.read_edits_per_hour(spark, str(tmp_path / name / "table")).collect()
+        assert [(r["edits"], r["pages"], r["editors"]) for r in rows] == [(8, 2, 1)]
+
+
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
 
