@@ -57,6 +57,14 @@ def test_hourly_counts_take_small_files_together(spark, tmp_path):
         assert [(r["edits"], r["pages"], r["editors"]) for r in rows] == [(8, 2, 1)]
 
 
+def test_latest_versions_take_small_files_together(spark, tmp_path):
+    for size, batches in ((1 << 20, 1), (1, 4)):
+        folder = tmp_path / str(size)
+        assert batches_of_small_files(spark, folder, S.latest_page_versions, size) == batches
+        rows = S.read_latest_versions(spark, str(folder / "table")).orderBy("title").collect()
+        assert [(r["title"], r["edit_id"], r["edits"]) for r in rows] == [("A", 3, 4), ("B", 13, 4)]
+
+
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
 
