@@ -65,6 +65,12 @@ def test_latest_versions_take_small_files_together(spark, tmp_path):
         assert [(r["title"], r["edit_id"], r["edits"]) for r in rows] == [("A", 3, 4), ("B", 13, 4)]
 
 
+def test_sessions_take_small_files_together(spark, tmp_path):
+    assert batches_of_small_files(spark, tmp_path, S.editor_sessions, 1 << 20) == 1
+    rows = S.read_editor_sessions(spark, str(tmp_path / "table")).collect()
+    assert [(r["editor_id"], r["edits"], r["pages"]) for r in rows] == [(7, 8, 2)]
+
+
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
 
