@@ -71,6 +71,18 @@ def test_sessions_take_small_files_together(spark, tmp_path):
     assert [(r["editor_id"], r["edits"], r["pages"]) for r in rows] == [(7, 8, 2)]
 
 
+def test_ingestion_takes_small_files_together(spark, tmp_path):
+    feed, table, bad, ckpt = (str(tmp_path / n) for n in ("feed", "table", "bad", "ckpt"))
+    for k in range(4):
+        deliver(spark, feed, edit(k, k, 7), edit(k + 10, k, 7, action="unknown"))
+    for query in S.ingest_edit_feed(S.read_edit_stream(spark, feed), table, bad, ckpt):
+        query.awaitTermination()
+    for name in ("valid", "quarantine"):
+        assert len(list((tmp_path / "ckpt" / name / "commits").glob("[0-9]*"))) == 1
+    assert sorted(r["edit_id"] for r in S.read_ingested(spark, table).collect()) == [0, 1, 2, 3]
+    assert spark.read.parquet(bad).count() == 4
+
+
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
 
