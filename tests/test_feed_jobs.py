@@ -83,6 +83,11 @@ def test_ingestion_takes_small_files_together(spark, tmp_path):
     assert spark.read.parquet(bad).count() == 4
 
 
+def test_edit_wars_take_small_files_together(spark, tmp_path):
+    assert batches_of_small_files(spark, tmp_path, S.edit_wars, 1 << 20) == 1
+    assert S.read_edit_wars(spark, str(tmp_path / "table")).isEmpty()
+
+
 def test_a_late_edit_joins_two_sessions(spark, tmp_path):
     feed, table, ckpt = (str(tmp_path / n) for n in ("feed", "table", "ckpt"))
 
