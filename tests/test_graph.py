@@ -112,3 +112,20 @@ def test_seed_reach(spark, pages):
 def test_two_hop_reach(pages):
     got = {r["title"]: (r["out_1"], r["out_2"]) for r in G.two_hop_reach(pages).collect()}
     assert got == brute.two_hop(PAGES)
+
+
+def test_parts_in_a_row_take_few_jobs(spark):
+    # Made up: twelve pairs of pages, each pair linking to the next.
+    links = {}
+    for i in range(12):
+        links[f"a{i:02}"] = [f"b{i:02}"]
+        links[f"b{i:02}"] = [f"a{i:02}", f"a{i + 1:02}"]
+    pages = spark.createDataFrame(list(links.items()), "title string, links array<string>")
+    spark.sparkContext.setJobGroup("parts-in-a-row", "strong components of pairs in a row")
+    try:
+        got = {r.title: (r.component, r.component_size) for r in G.strong_components(pages).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("parts-in-a-row"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {title: ("a" + title[1:], 2) for title in links}
+    assert jobs < 300
