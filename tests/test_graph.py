@@ -8,6 +8,7 @@ import pytest
 
 import brute
 from linkloom.operators import graph as G
+from linkloom.session import checkpoint
 
 # A made-up graph: a cycle, a chain into it, a two-page loop, self-links,
 # repeated links, empty and unknown targets, and a page without links.
@@ -129,3 +130,14 @@ def test_parts_in_a_row_take_few_jobs(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert got == {title: ("a" + title[1:], 2) for title in links}
     assert jobs < 300
+
+
+def test_stored_links_are_sorted_once(spark):
+    links = checkpoint(spark.range(1000).selectExpr("id % 7 AS a", "id AS b"), "a")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = links.join(spark.range(7).toDF("a"), "a")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") == 1
