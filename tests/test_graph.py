@@ -8,7 +8,7 @@ import pytest
 
 import brute
 from linkloom.operators import graph as G
-from linkloom.session import checkpoint
+from linkloom.session import checkpoint, write_and_read
 
 # A made-up graph: a cycle, a chain into it, a two-page loop, self-links,
 # repeated links, empty and unknown targets, and a page without links.
@@ -141,3 +141,20 @@ def test_stored_links_are_sorted_once(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Sort [") == 1
+
+
+def test_hits_rounds_do_not_move_links(spark, pages, monkeypatch):
+    moved = []
+
+    def write(df, path):
+        if "/scores-" in path:
+            moved.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return write_and_read(df, path)
+
+    monkeypatch.setattr(G, "write_and_read", write)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        G.hits_scores(pages, rounds=2)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert moved == [2, 2, 2, 2]  # the scores and their sums
