@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from linkloom.operators import rank as R
@@ -118,3 +119,13 @@ def test_round_moves_only_ranks_and_partial_sums(spark, small_dir):
             spark.conf.set(k, v)
     # one exchange for (title, rank) by source, one for the partial sums by target
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+def test_sweep_keeps_one_row_per_title(spark):
+    state = spark.createDataFrame(
+        [("A", 0.5, ["B"]), ("B", 0.5, ["A", "B"])], "title string, rank double, links array<string>"
+    )
+    graph = R.rank_graph(state)
+    ranks = state.select("title", F.col("rank").alias("low"), F.col("rank").alias("high"))
+    got = {r.title: (r.low, r.high) for r in graph.step(ranks, {"low": 0.5, "high": 1.0}).collect()}
+    assert got == {"A": (0.5 + 0.5 * 0.25, 0.25), "B": (0.5 + 0.5 * 0.75, 0.75)}
