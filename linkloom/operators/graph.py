@@ -390,27 +390,25 @@ def two_hop_reach(pages: DataFrame) -> DataFrame:
     links are formed by joining a title's edges to those arrays (one row per
     intermediate title, so a heavily linked title is one row on its side of
     the join) and deduplicated per source by a partially aggregated distinct.
+    Numbers stand for titles, since there are far more such paths than links.
     """
-    edges = checkpoint(title_edges(pages))
-    adjacency = edges.groupBy("src").agg(F.collect_set("dst").alias("next"))
-    one = edges.select("src", F.col("dst").alias("t"))
-    two = (
-        edges.join(adjacency.withColumnRenamed("src", "dst"), "dst")
-        .select("src", F.explode("next").alias("t"))
-    )
+    titles, edges = numbered_links(pages)
+    adjacency = edges.groupBy(F.col("a").alias("b")).agg(F.collect_set("b").alias("next"))
+    one = edges.select("a", F.col("b").alias("t"))
+    two = edges.join(adjacency, "b").select("a", F.explode("next").alias("t"))
     reach = (
         one.withColumn("d1", F.lit(1))
         .union(two.withColumn("d1", F.lit(0)))
-        .where(F.col("src") != F.col("t"))
-        .groupBy("src", "t")
+        .where(F.col("a") != F.col("t"))
+        .groupBy("a", "t")
         .agg(F.max("d1").alias("d1"))
-        .groupBy("src")
+        .groupBy(F.col("a").alias("id"))
         .agg(
             F.sum("d1").cast("bigint").alias("out_1"),
             F.count(F.lit(1)).alias("out_2"),
         )
     )
-    return titles_of(pages).join(reach.withColumnRenamed("src", "title"), "title", "left").select(
+    return titles.join(reach, "id", "left").select(
         "title",
         F.coalesce("out_1", F.lit(0)).cast("bigint").alias("out_1"),
         F.coalesce("out_2", F.lit(0)).cast("bigint").alias("out_2"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -158,3 +159,8 @@ def test_hits_rounds_do_not_move_links(spark, pages, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert moved == [2, 2, 2, 2]  # the scores and their sums
+
+
+def test_two_hop_paths_hold_numbers(pages):
+    plan = G.two_hop_reach(pages)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(a#\d+L, t#\d+L", plan), plan
