@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.corpus import kept_edges, unique_pages
+from linkloom.operators.corpus import unique_pages
 from linkloom.operators.edits import merged_corpus
 from linkloom.operators.rank import pagerank, seeded_state
 from linkloom.session import scratch_path, write_and_read
 
 
-def _linkers(state: DataFrame, sign: int) -> DataFrame:
-    edges = kept_edges(unique_pages(state)).select("src", "dst").distinct()
-    return edges.withColumn("change", F.lit(sign))
-
-
 def linker_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per link target: how many titles began (``gained``) and ceased (``lost``) to link to it.
 
-    Both link graphs are summed with opposite signs, so links found in both
-    cancel out before anything is brought together by target.
+    Each title's two link lists are compared where they meet, so only links
+    that differ become rows of their own.
     """
-    links = _linkers(before, -1).unionByName(_linkers(after, 1))
-    changed = links.groupBy("src", "dst").agg(F.sum("change").alias("change"))
-    return changed.groupBy(F.col("dst").alias("title")).agg(
+    old, new = (
+        unique_pages(state).select("title", F.col("links").alias(name))
+        for state, name in ((before, "old"), (after, "new"))
+    )
+    none = F.array().cast("array<string>")
+    lists = old.join(new, "title", "full").select(
+        F.coalesce("old", none).alias("old"), F.coalesce("new", none).alias("new")
+    )
+
+    def only_in(links: str, others: str, change: int) -> Column:
+        found = F.array_except(links, others)
+        return F.transform(found, lambda x: F.struct(x.alias("title"), F.lit(change).alias("change")))
+
+    changed = lists.select(F.inline(F.concat(only_in("new", "old", 1), only_in("old", "new", -1))))
+    return changed.where("title <> ''").groupBy("title").agg(
         F.count_if(F.col("change") > 0).alias("gained"),
         F.count_if(F.col("change") < 0).alias("lost"),
     )

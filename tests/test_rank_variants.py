@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 import brute
-from linkloom.operators.rank_changes import rank_changes
+from linkloom.operators.rank_changes import linker_changes, rank_changes
 from linkloom.operators.redirects import rank_with_redirects
 from linkloom.operators.rings import link_spam_rings
 
@@ -107,3 +107,12 @@ def test_rank_changes_after_edits(spark):
     assert moved == {"Sea": (1, 0), "River": (1, 0), "Hill": (1, 0), "Lake": (0, 0), "A|b": (0, 0)}
     assert rows["River"]["factor"] is None and rows["Lake"]["factor"] is None
     assert math.isclose(rows["Hill"]["factor"], new["Hill"] / old["Hill"], rel_tol=1e-9)
+
+
+def test_only_changed_links_become_rows(spark):
+    schema = "title string, links array<string>"
+    before = spark.createDataFrame([("A", ["B", "B", "C", ""]), ("B", ["C"]), ("Gone", ["B"])], schema)
+    after = spark.createDataFrame([("A", ["C", "D", "D"]), ("B", ["C"]), ("New", ["B", ""])], schema)
+    changes = linker_changes(before, after)
+    assert set(map(tuple, changes.collect())) == {("B", 1, 2), ("D", 1, 0)}
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
