@@ -7,12 +7,12 @@ more linked one.  A hub then has short lists of its own, however many titles poi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import title_edges
 from linkloom.operators.ordering import with_positions
-from linkloom.session import checkpoint, scratch_path, write_and_read
+from linkloom.session import checkpoint, scratch_path, write_and_free, write_and_read
 
 
 def neighbour_pairs(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,8 +74,8 @@ def core_pages(pages: DataFrame) -> DataFrame:
     have at least k neighbours within the set.
 
     Every title starts from its number of neighbours and lowers it, round by round, to the
-    largest k for which k neighbours still stand at k or more, until nothing changes.  A
-    title needs only how many neighbours stand at which number, so hubs stay small.
+    largest k for which k neighbours still stand at k or more, until nothing changes.  The
+    numbers of all neighbours travel as one array, which takes a few bytes per link.
     """
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     titles, pairs = neighbour_pairs(pages)
@@ -84,20 +84,21 @@ def core_pages(pages: DataFrame) -> DataFrame:
         .unionByName(pairs.select(F.col("high").alias("id"), F.col("low").alias("of"))),
         "id", partitions=parts,
     )
-    cores = checkpoint(titles.select("id", F.col("neighbours").alias("core")), "id", partitions=parts)
-    down = Window.partitionBy("id").orderBy(F.desc("core"))
+    cores = write_and_read(
+        titles.select("id", F.col("neighbours").cast("int").alias("core")), scratch_path(pages.sparkSession, "cores")
+    )
     while True:
-        standing = links.join(cores, "id").groupBy(F.col("of").alias("id"), "core").agg(
-            F.count(F.lit(1)).alias("n")
+        standing = links.join(cores, "id").groupBy(F.col("of").alias("id")).agg(
+            F.sort_array(F.collect_list("core"), asc=False).alias("around")
         )
-        reached = standing.withColumn("n", F.sum("n").over(down)).groupBy("id").agg(
-            F.max(F.least("core", "n")).alias("reached")
+        reached = standing.select(
+            "id", F.array_max(F.transform("around", lambda core, place: F.least(core, place + 1))).alias("reached")
         )
-        new = checkpoint(
+        new = write_and_free(
             cores.join(reached, "id").select(
                 "id", F.least("core", "reached").alias("core"), (F.col("reached") < F.col("core")).alias("fell")
             ),
-            "id", partitions=parts,
+            scratch_path(pages.sparkSession, "cores"),
         )
         cores = new.select("id", "core")
         if new.where("fell").isEmpty():

@@ -37,7 +37,8 @@ def link_edges(pages: DataFrame) -> DataFrame:
 
 def title_edges(pages: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs between titles, self-links included."""
-    pairs = kept_edges(pages).select("src", "dst").distinct()
+    once = pages.select("title", F.array_distinct("links").alias("links"))
+    pairs = kept_edges(once).select("src", "dst")
     return pairs.join(pages.select(F.col("title").alias("dst")), "dst", "left_semi")
 
 

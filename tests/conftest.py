@@ -42,3 +42,20 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """Collects the plans of all tables that a module stores with its function ``name``."""
+
+    def watch(module, name: str) -> list[str]:
+        plans, store = [], getattr(module, name)
+
+        def keep_plan(df, path):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return store(df, path)
+
+        monkeypatch.setattr(module, name, keep_plan)
+        return plans
+
+    return watch

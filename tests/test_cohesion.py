@@ -7,6 +7,7 @@ import random
 import pytest
 
 import brute
+from linkloom.operators import cohesion
 from linkloom.operators.cohesion import core_pages, link_triangles
 from linkloom.plans import queries as Q
 
@@ -64,3 +65,11 @@ def test_triangles_and_cores(spark, odd_dir, source):
     got = {r["title"]: tuple(r)[1:] for r in link_triangles(frame).collect()}
     assert got == triangles(near)
     assert {r["title"]: tuple(r)[1:] for r in core_pages(frame).collect()} == cores(near)
+
+
+def test_core_rounds_move_links_once(spark, stored_plans):
+    plans = stored_plans(cohesion, "write_and_free")
+    frame = spark.createDataFrame(list(made_up_pages().items()), "title string, links array<string>")
+    core_pages(frame).count()
+    assert plans and all(plan.count("Exchange hashpartitioning(of#") == 1 for plan in plans)
+    assert not any("Window" in plan for plan in plans)
