@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from linkloom.operators.communities import link_communities
 from linkloom.operators.distances import bridge_pages, page_distances
 from linkloom.plans import jobs
 from linkloom.plans import queries as Q
+from linkloom.session import shared_dir
 from test_cohesion import made_up_pages, neighbours
 
 
@@ -70,6 +72,30 @@ def test_distances_and_bridges(graph):
         assert value == 0 or score[title] > 0
 
 
+def chain(spark, length):
+    rows = [(f"P{i}", [f"P{i + 1}"]) for i in range(length)]
+    return spark.createDataFrame(rows, "title string, links array<string>")
+
+
+def test_distances_add_up_over_shares_of_the_starts(spark):
+    got = page_distances(chain(spark, 4), titles_at_once=2).collect()
+    assert {r["title"]: round(r["reached_from"], 3) for r in got} == {f"P{i}": i for i in range(4)}
+    for r in got:
+        near = sum(1 / d for d in range(1, int(r["title"][1:]) + 1))
+        assert r["closeness"] == pytest.approx(near, rel=1e-3)
+
+
+def test_distances_leave_no_table_per_step(spark):
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+
+    def left_behind(length):
+        before = {*shared.glob("rdd-*"), *shared.glob("linkloom/*")}
+        page_distances(chain(spark, length)).collect()
+        return len({*shared.glob("rdd-*"), *shared.glob("linkloom/*")} - before)
+
+    assert left_behind(1) == left_behind(4)
+
+
 def test_bridges_are_exact_once_every_title_had_its_turn(spark):
     links = {"A": ["B", "C"], "B": ["D"], "C": ["D"], "D": ["E"], "E": []}
     frame = spark.createDataFrame(list(links.items()), "title string, links array<string>")
