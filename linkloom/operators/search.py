@@ -31,8 +31,10 @@ def page_terms(corpus: DataFrame) -> DataFrame:
     texts = lines.select("title", F.concat_ws(" ", bodies).alias("text")).unionByName(
         lines.select("title").distinct().withColumn("text", F.col("title"))
     )
+    # Texts meet by title first: they take less room in a shuffle than a row for each term.
     return (
-        texts.select("title", F.explode(terms_of("text")).alias("term"))
+        texts.repartition("title")
+        .select("title", F.explode(terms_of("text")).alias("term"))
         .groupBy("term", "title")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
@@ -43,25 +45,26 @@ def build_search_index(corpus: DataFrame, ranks: DataFrame, path: str) -> DataFr
 
     ``weight`` is the occurrences times the log of all titles over those that
     hold the term.  ``ranks`` has one row per title.  Files are sorted by term,
-    and a very common term may take several, so :func:`look_up` skips the rest.
+    so :func:`look_up` skips what other terms take in them.
     """
     spark = corpus.sparkSession
     ranks = checkpoint(ranks.select("title", "rank"))
-    found = write_and_read(page_terms(corpus), scratch_path(spark, "page-terms"))
+    found = write_and_read(
+        page_terms(corpus).join(ranks, "title"), scratch_path(spark, "page-terms")
+    )
     holders = checkpoint(found.groupBy("term").agg(F.count(F.lit(1)).alias("holders")))
     weight = F.col("occurrences") * F.log(F.lit(float(ranks.count())) / F.col("holders"))
-    index = found.join(holders, "term").join(ranks, "title").select(
+    index = found.join(holders, "term").select(
         "term", "title", "occurrences", weight.alias("weight"), "rank"
     )
-    index = index.repartitionByRange("term", "title").sortWithinPartitions("term", "title")
-    return write_and_read(index, path)
+    return write_and_read(index.sortWithinPartitions("term", "title"), path)
 
 
 def look_up(spark: SparkSession, path: str, term: str) -> DataFrame:
     """Pages that hold ``term``, the most telling first and equal ones by rank.
 
-    The condition reaches the file scan, which reads only row groups whose
-    range of terms includes this one.
+    The condition reaches the file scan, which reads only row groups and pages
+    whose range of terms includes this one.
     """
     rows = spark.read.parquet(path).where(F.col("term") == term.lower())
     return rows.orderBy(F.desc("weight"), F.desc("rank"), "title")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import regex
 
 import brute
+from linkloom.operators import search
 from linkloom.operators.search import build_search_index, look_up
 
 # Made-up pages: entities, link markup, two text blocks, a repeated title, accents and digits.
@@ -50,3 +52,12 @@ def test_search_index(spark, tmp_path):
     hits = look_up(spark, path, "RED")
     assert [(r["title"], r["occurrences"]) for r in hits.collect()] == [("Red Hill", 4)]
     assert "EqualTo(term,red)" in hits._jdf.queryExecution().toString()
+
+
+def test_rows_of_terms_move_once(spark, tmp_path, stored_plans):
+    corpus = spark.createDataFrame(list(enumerate(LINES)), "line_id bigint, line string")
+    ranks = spark.createDataFrame([("Red Hill", 1.0)], "title string, rank double")
+    plans = stored_plans(search, "write_and_read")
+    build_search_index(corpus, ranks, str(tmp_path / "index"))
+    assert len(plans) == 2
+    assert not re.search(r"Exchange (rangepartitioning|hashpartitioning\(term#\d+, title)", "".join(plans))
